@@ -63,4 +63,7 @@ def datelist_bitmask(dates: Column, anchor: dt.date | str, days: int = 32) -> Co
     a = F.lit(dt.date.fromisoformat(str(anchor)))
     offsets = F.transform(dates, lambda d: F.datediff(a, d))
     kept = F.filter(offsets, lambda k: (k >= 0) & (k < days))
-    return F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, k: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("bigint"), k)))
+    # 2^k is exact in a double for k < 63, so the cast to bigint is lossless.
+    def bit(k):
+        return F.pow(F.lit(2), k).cast("bigint")
+    return F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, k: acc.bitwiseOR(bit(k)))

@@ -47,23 +47,28 @@ def period_rollup(facts: DataFrame, spec: CumulativeSpec = CumulativeSpec(), wit
     """
     s = spec
     if with_items:
-        base = facts.distinct()
-        # Collect with the sort key first so the natural struct order sorts by it, then
-        # restore the declared field order; no comparator lambda is needed.
-        ordered = F.array_sort(F.collect_list(F.struct(F.col(s.item_key).alias("__k"), *[F.col(c) for c in s.items])))
-        items = F.transform(ordered, lambda x: F.struct(*[x[c].alias(c) for c in s.items])).alias(s.items_col)
-        extra = [items]
+        # One aggregation: collect_set drops exact copies map-side, and collecting with
+        # the sort key first lets the natural struct order sort by it. The metric is
+        # then summed over the deduplicated items, not over the raw rows.
+        ordered = F.array_sort(F.collect_set(F.struct(F.col(s.item_key).alias("__k"), *[F.col(c) for c in s.items])))
+        out = facts.groupBy(s.key, s.period).agg(F.min(s.label).alias(s.label), ordered.alias("__items"))
+        vals = F.transform("__items", lambda x: x[s.metric])
+        out = (out.withColumn(s.items_col, F.transform("__items", lambda x: F.struct(*[x[c].alias(c) for c in s.items])))
+               .withColumn("metric_sum", F.aggregate(F.filter(vals, lambda v: v.isNotNull()),
+                                                     F.lit(0).cast("decimal(38,1)"),
+                                                     lambda a, v: a + v))
+               .withColumn("metric_n", F.size(F.filter(vals, lambda v: v.isNotNull())).cast("bigint"))
+               .drop("__items"))
+        out = out.withColumn("metric_sum", F.when(F.col("metric_n") > 0, F.col("metric_sum")))
     else:
         # Only the class is wanted: the slim projection dedups the same rows, because
         # equal (key, item_key) means equal rows.
         base = facts.select(s.key, s.label, s.period, s.item_key, s.metric).distinct()
-        extra = []
-    out = base.groupBy(s.key, s.period).agg(
-        F.min(s.label).alias(s.label),
-        *extra,
-        F.sum(s.metric).alias("metric_sum"),
-        F.count(s.metric).alias("metric_n"),
-    )
+        out = base.groupBy(s.key, s.period).agg(
+            F.min(s.label).alias(s.label),
+            F.sum(s.metric).alias("metric_sum"),
+            F.count(s.metric).alias("metric_n"),
+        )
     return (out.withColumn(f"avg_{s.metric}", (F.col("metric_sum").cast("double") / F.col("metric_n")))
             .withColumn(s.class_col, quality_class(F.col("metric_sum"), F.col("metric_n"), s.bands)))
 

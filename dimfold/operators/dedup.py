@@ -31,7 +31,8 @@ def duplicates_of_first(df: DataFrame, keys: list[str], order_by: str, kept: str
     The kept value is the group minimum, a plain aggregate; joining it back on the keys
     (null-safe) finds every other row. Both sides shuffle on the keys once.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order_by).alias(kept))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    return (df.join(firsts, cond, "inner").filter(df[order_by] > firsts[kept])
-            .select(df[order_by], firsts[kept], *[df[k] for k in keys]))
+    firsts = df.groupBy(*keys).agg(F.min(order_by).alias(kept)).alias("f")
+    rows = df.alias("r")
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    return (rows.join(firsts, cond, "inner").filter(F.col(f"r.{order_by}") > F.col(f"f.{kept}"))
+            .select(F.col(f"r.{order_by}"), F.col(f"f.{kept}"), *[F.col(f"r.{k}") for k in keys]))

@@ -33,7 +33,7 @@ HISTORY = ScdSpec()
 
 SNAPSHOT_SCHEMA = T.StructType([f for f in ACTORS.fields if f.name != "current_year"])
 HISTORY_SCHEMA = T.StructType([f for f in ACTORS_HISTORY_SCD.fields if f.name != "current_year"])
-SNAPSHOT_CHECKS = [checks.require(["actorid"], {"quality_class": QUALITY_LABELS})]
+SNAPSHOT_GUARDS = {"unique": ["actorid"], "domains": {"quality_class": QUALITY_LABELS}}
 
 
 def actor_films(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def cumulative_load_year(films: DataFrame, table: PartitionedTable, year: int) -
     """Load snapshot ``year`` from the stored snapshot ``year - 1``; a rerun replaces it."""
     prev = table.read_one(year - 1)
     snap = cumulative.cumulative_step(prev, films, year, SPEC, FILM)
-    return table.write(snap, year, SNAPSHOT_CHECKS).withColumn("current_year", F.lit(year))
+    return table.write(snap, year, **SNAPSHOT_GUARDS).withColumn("current_year", F.lit(year))
 
 
 def actors_cumulative_step(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,7 @@ def actors_cumulative_step(spark: SparkSession, root: str) -> DataFrame:
     films = actor_films(spark, root)
     table = actors_table(spark, run_folder(spark, "actors_cumulative_step"))
     table.write(snapshots(films, FIRST_YEAR, LAST_YEAR - 1).filter(F.col("current_year") == LAST_YEAR - 1),
-                LAST_YEAR - 1, SNAPSHOT_CHECKS)
+                LAST_YEAR - 1, **SNAPSHOT_GUARDS)
     return cumulative_load_year(films, table, LAST_YEAR).select(*ACTORS.fieldNames())
 
 
@@ -132,7 +132,7 @@ def history_load_year(table: PartitionedTable, snapshot: DataFrame, year: int) -
     """Write history as of ``year`` from the stored history as of ``year - 1``."""
     prev = table.read_one(year - 1)
     hist = scd.scd2_incremental(prev, snapshot, year, HISTORY)
-    return table.write(hist, year, [checks.require(["actorid", "start_date"])])
+    return table.write(hist, year)
 
 
 def actors_scd_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -18,13 +18,36 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_PUBLISHED"
 
 
+def guarded(df: DataFrame, unique: list[str] | None = None, domains: dict[str, list[str]] | None = None) -> DataFrame:
+    """``df`` with assertions evaluated by the job that writes it.
+
+    A row whose ``domains`` column holds a value outside its labels, or whose
+    ``unique`` key is NULL or shared with another row, makes the task fail with
+    ``raise_error``, so the write fails and the partition is never published. The key
+    count is a window over the key, which reuses the partitioning of a preceding join
+    or aggregate on that key instead of adding a shuffle.
+    """
+    for c, labels in (domains or {}).items():
+        ok = F.col(c).isNull() | F.col(c).isin(*labels)
+        df = df.withColumn(c, F.when(ok, F.col(c)).otherwise(F.raise_error(F.concat(F.lit(f"{c} outside {labels}: "), F.col(c)))))
+    if unique:
+        cols = df.columns
+        df = df.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*unique)))
+        bad = F.col("__key_rows") > 1
+        for k in unique:
+            bad = bad | F.col(k).isNull()
+        df = df.filter(F.when(bad, F.raise_error(F.lit(f"key {unique} is not unique or holds NULL"))).otherwise(F.lit(True)))
+        df = df.select(*cols)
+    return df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,13 +107,11 @@ class PartitionedTable:
         return text
 
     def published(self) -> list:
-        """Values of the published partitions, ascending."""
-        out = []
+        """Values of the published partitions, ascending (one listing call)."""
+        fs, p = _fs(self.spark, f"{self.path}/{self.column}=*/{MARKER}")
+        found = fs.globStatus(p) or []
         prefix = f"{self.column}="
-        for name in list_children(self.spark, self.path):
-            if name.startswith(prefix) and exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                out.append(self._parse(name[len(prefix):]))
-        return sorted(out)
+        return sorted(self._parse(st.getPath().getParent().getName()[len(prefix):]) for st in found)
 
     def latest(self):
         values = self.published()
@@ -111,19 +132,22 @@ class PartitionedTable:
 
     def read_one(self, value) -> DataFrame:
         """One published partition without the partition column; empty when absent."""
-        if value is None or value not in self.published():
+        if value is None or not exists(self.spark, f"{self._ppath(value)}/{MARKER}"):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._ppath(value))
 
-    def write(self, df: DataFrame, value, checks: Iterable[Check] = ()) -> DataFrame:
+    def write(self, df: DataFrame, value, checks: Iterable[Check] = (), unique: list[str] | None = None,
+              domains: dict[str, list[str]] | None = None) -> DataFrame:
         """Write ``df`` as partition ``value``, check it, publish it and return it.
 
-        Checks run on the written files, so they see exactly what readers will see. The
-        returned DataFrame reads those files and carries no lineage.
+        ``unique`` and ``domains`` are asserted inside the write job (see ``guarded``);
+        ``checks`` run afterwards on the written files, so they see exactly what readers
+        will see. The returned DataFrame reads the files and carries no lineage.
         """
         target = self._ppath(value)
         remove_marker(self.spark, f"{target}/{MARKER}")
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        out = guarded(df.select([f.name for f in self.schema.fields]), unique, domains)
+        out.write.mode("overwrite").parquet(target)
         written = self.spark.read.schema(self.schema).parquet(target)
         for check in checks:
             check(written)
