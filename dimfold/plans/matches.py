@@ -281,8 +281,12 @@ def match_tables_bucketed_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fanout_join(md: DataFrame, m: DataFrame, mp: DataFrame) -> DataFrame:
-    """Details, matches and medal rows joined on match_id alone (sort-merge joins)."""
-    a, b, c = md.alias("md"), m.alias("m"), mp.alias("mp")
+    """Details, matches and medal rows joined on match_id alone.
+
+    The ``merge`` hints keep the joins sort-merge joins whatever the table sizes, so
+    inputs bucketed alike on match_id are joined bucket by bucket with no exchange.
+    """
+    a, b, c = md.hint("merge").alias("md"), m.hint("merge").alias("m"), mp.hint("merge").alias("mp")
     j = a.join(b, F.col("md.match_id") == F.col("m.match_id")).join(c, F.col("md.match_id") == F.col("mp.match_id"))
     return j.select(F.col("md.match_id").alias("match_id"), F.col("md.player_gamertag").alias("md_player_gamertag"),
                     "md.player_total_kills", "m.playlist_id", "m.mapid",
@@ -332,7 +336,8 @@ def match_analytics_job(spark: SparkSession, root: str) -> DataFrame:
         ks_ids = medals.filter(F.col("name") == KILLING_SPREE).select("medal_id").distinct()
         # mp and m share their bucketing on match_id: a sort-merge join with no exchange.
         aw = mp.join(F.broadcast(ks_ids), "medal_id", "left_semi").distinct()
-        with_map = aw.alias("a").join(m.alias("m"), F.col("a.match_id") == F.col("m.match_id")).select("m.mapid")
+        with_map = (aw.hint("merge").alias("a").join(m.alias("m"), F.col("a.match_id") == F.col("m.match_id"))
+                    .select("m.mapid"))
         named = with_map.join(F.broadcast(maps.select("mapid", F.col("name").alias("map_name"))), "mapid")
         sprees = named.groupBy("map_name").agg(F.count(F.lit(1)).alias("killing_sprees"))
         plays_pl = m.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("times_played"))
