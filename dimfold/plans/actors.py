@@ -80,8 +80,8 @@ def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every yearly snapshot 1970-2021 in one pass, written one partition per year."""
     table = actors_table(spark, run_folder(spark, "actors_cumulative_backfill"))
     snaps = snapshots(actor_films(spark, root))
-    written = table.write_many(snaps, list(range(FIRST_YEAR, LAST_YEAR + 1)),
-                               [checks.require(["actorid", "current_year"], {"quality_class": QUALITY_LABELS})])
+    written = table.write_many(snaps, list(range(FIRST_YEAR, LAST_YEAR + 1)), unique=["actorid", "current_year"],
+                               domains={"quality_class": QUALITY_LABELS}, cluster_by=["actorid"])
     return written.select(*ACTORS.fieldNames())
 
 
