@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from dimfold.operators import activity
 from dimfold.plans import web
-from dimfold.sources.store import PartitionedTable, versioned
+from dimfold.sources.store import PartitionedTable, exists, versioned
 from dimfold.sources.tables import HOST_ACTIVITY_REDUCED, INPUT_SCHEMAS
 
 SEEN = T.StructType([T.StructField("host", T.StringType()), T.StructField("activity_date", T.DateType()),
@@ -82,23 +82,37 @@ def host_activity_reduced_stream(spark: SparkSession, source: str, path: str, fi
     """host_activity_reduced maintained from the event stream, exact across batches.
 
     Hits add up across batches. Distinct visitors do not, so the job keeps the
-    distinct (host, date, user) triples seen so far, one append-only partition per
-    batch; a batch adds to a day's visitor slot only the users it is first to bring.
+    distinct (host, date, user) triples seen so far, laid out as
+    ``activity_date=D/batch=N``: a batch reads only the folders of its own dates and
+    adds to a day's visitor slot only the users it is first to bring. Rewriting a
+    batch's folders (dynamic partition overwrite) makes a rerun of that batch harmless.
     """
     reduced = versioned(spark, f"{path}/host_activity_reduced", HOST_ACTIVITY_REDUCED)
-    seen = PartitionedTable(spark, f"{path}/host_day_visitors", SEEN, "batch", T.LongType())
+    seen_path = f"{path}/host_day_visitors"
+
+    def seen(dates: list, cond) -> DataFrame:
+        """Stored triples of ``dates`` from the batches chosen by ``cond``."""
+        paths = [f"{seen_path}/activity_date={d.isoformat()}" for d in dates]
+        paths = [p for p in paths if exists(spark, p)]
+        if not paths:
+            return spark.createDataFrame([], SEEN)
+        schema = T.StructType(SEEN.fields + [T.StructField("batch", T.LongType())])
+        old = spark.read.schema(schema).option("basePath", seen_path).parquet(*paths)
+        return old.filter(cond(F.col("batch"))).select(*SEEN.fieldNames())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _committed(reduced, batch_id):
             return
         kept = web.visitor_hits(batch).withColumn("activity_date", F.to_date("event_time"))
         triples = kept.groupBy("host", "activity_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
+        # The days a batch touches are few, so their list is small enough to hold here.
         dates = [r[0] for r in triples.select("activity_date").distinct().collect()]
-        earlier = [b for b in seen.published() if b <= batch_id]
-        old = seen.read(earlier, with_column=False).filter(F.col("activity_date").isin(dates))
-        fresh = triples.join(old, ["host", "activity_date", "user_id"], "left_anti")
-        seen.write(fresh.select("host", "activity_date", "user_id"), batch_id + 1)
-        new_users = seen.read_one(batch_id + 1).groupBy("host", "activity_date").agg(F.count(F.lit(1)).alias("visitors"))
+        earlier = seen(dates, lambda b: b < batch_id)
+        fresh = triples.join(earlier, ["host", "activity_date", "user_id"], "left_anti")
+        (fresh.select("host", "user_id", "activity_date", F.lit(batch_id).cast("bigint").alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("activity_date", "batch").parquet(seen_path))
+        new_users = seen(dates, lambda b: b == batch_id).groupBy("host", "activity_date").agg(F.count(F.lit(1)).alias("visitors"))
         day_hits = triples.groupBy("host", "activity_date").agg(F.sum("hits").alias("hits"))
         delta = (day_hits.join(new_users, ["host", "activity_date"], "left")
                  .select("host", "activity_date", "hits", F.coalesce("visitors", F.lit(0)).alias("visitors")))
