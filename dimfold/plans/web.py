@@ -94,6 +94,23 @@ def device_datelist_bitmask(spark: SparkSession, root: str, anchor: str = "2023-
     return lists.select(*BROWSER_KEYS, datelist_bitmask(F.col("dates"), anchor, window).alias("activity_bits"))
 
 
+def device_active_days(spark: SparkSession, root: str, anchor: str = "2023-01-31") -> DataFrame:
+    """Days with hits in the 7 and 28 days up to ``anchor`` per (user, device, browser).
+
+    Read from the 32-day activity bitmask with ``bit_count`` of its low 7 and 28 bits,
+    so weekly and monthly activity come from one integer per key instead of a rescan
+    of the hits.
+    """
+    lists = device_lists(web_events(spark, root))
+    bits = F.col("activity_bits")
+    return (lists.select(*BROWSER_KEYS, datelist_bitmask(F.col("dates"), anchor, 32).alias("activity_bits"))
+            .select(*BROWSER_KEYS,
+                    F.bit_count(bits.bitwiseAND(F.lit((1 << 7) - 1))).cast("int").alias("active_days_7"),
+                    F.bit_count(bits.bitwiseAND(F.lit((1 << 28) - 1))).cast("int").alias("active_days_28"))
+            .withColumn("is_weekly_active", F.col("active_days_7") > 0)
+            .withColumn("is_monthly_active", F.col("active_days_28") > 0))
+
+
 def device_activity_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Browser -> dates maps as JSON text, dates as 'YYYY-MM-DD'."""
     maps = device_maps(web_events(spark, root))

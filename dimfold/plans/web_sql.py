@@ -41,6 +41,14 @@ SELECT user_id, device_id, browser_type,
                         lambda a, b: a | b) AS BIGINT) AS activity_bits
 FROM lists"""
 
+DEVICE_ACTIVE_DAYS_SQL = "WITH" + _LISTS + """
+SELECT user_id, device_id, browser_type,
+       CAST(len(list_filter(dates, lambda x: DATE '2023-01-31' - x BETWEEN 0 AND 6)) AS INTEGER) AS active_days_7,
+       CAST(len(list_filter(dates, lambda x: DATE '2023-01-31' - x BETWEEN 0 AND 27)) AS INTEGER) AS active_days_28,
+       len(list_filter(dates, lambda x: DATE '2023-01-31' - x BETWEEN 0 AND 6)) > 0 AS is_weekly_active,
+       len(list_filter(dates, lambda x: DATE '2023-01-31' - x BETWEEN 0 AND 27)) > 0 AS is_monthly_active
+FROM lists"""
+
 DEVICE_ACTIVITY_JSON_EXPORT_SQL = "WITH" + _MAPS + """
 SELECT user_id, device_id, CAST(to_json(device_activity_datelist) AS VARCHAR) AS activity_json FROM maps"""
 
