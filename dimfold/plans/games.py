@@ -21,7 +21,7 @@ def game_details_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Lowest-id line per (game_id, team_id, player_id), published as a new version."""
     kept = dedup.keep_first(read_input(spark, root, "game_details"), GRAIN, "id")
     table = versioned(spark, f"{run_folder(spark, 'game_details_dedup')}/game_details", INPUT_SCHEMAS["game_details"])
-    return table.write(kept, 1, unique=["id"])
+    return table.write(kept, 1)
 
 
 def game_details_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -109,8 +109,18 @@ def medals_maps_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- plain leaderboards
 
+def unique_details(details: DataFrame, *cols: str) -> DataFrame:
+    """Detail rows with exact copies removed, projected to ``cols`` before the shuffle.
+
+    Rows equal in (match_id, player_gamertag) are exact copies, so the distinct
+    projection that keeps that pair keeps one row per copy group, as a distinct over
+    all twelve columns would, while shuffling only the columns the query reads.
+    """
+    return details.select("match_id", "player_gamertag", *cols).distinct()
+
+
 def kills_per_player(details: DataFrame) -> DataFrame:
-    return details.distinct().groupBy("player_gamertag").agg(
+    return unique_details(details, "player_total_kills").groupBy("player_gamertag").agg(
         F.avg("player_total_kills").alias("avg_kills"), F.count_distinct("match_id").alias("games"))
 
 
@@ -166,7 +176,7 @@ def killing_spree_by_map_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_map_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean player kills and distinct matches per (playlist_id, mapid)."""
-    details = table(spark, root, "match_details").distinct()
+    details = unique_details(table(spark, root, "match_details"), "player_total_kills")
     m = table(spark, root, "match_records").select("match_id", "playlist_id", "mapid")
     j = details.select("match_id", "player_total_kills").join(m, "match_id", "inner")
     return j.groupBy("playlist_id", "mapid").agg(

@@ -94,3 +94,28 @@ def table_path(root: str, name: str) -> str:
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``{root}/{name}.parquet`` with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
+
+
+# The modelled tables with their partition columns.
+MODEL_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
+    "actors": (ACTORS, ["current_year"]),
+    "actors_history_scd": (ACTORS_HISTORY_SCD, ["current_year"]),
+    "user_devices_cumulated": (USER_DEVICES_CUMULATED, []),
+    "hosts_cumulated": (HOSTS_CUMULATED, []),
+    "host_activity_reduced": (HOST_ACTIVITY_REDUCED, ["month"]),
+}
+
+
+def create_model_tables(spark: SparkSession, path: str, replace: bool = False) -> list[str]:
+    """Register the modelled tables in the session catalog as Parquet tables under ``path``.
+
+    ``replace`` drops the catalog entries first; the tables are external, so dropping
+    an entry never deletes data files.
+    """
+    for name, (schema, parts) in MODEL_TABLES.items():
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{path}/{name}'")
+    return list(MODEL_TABLES)

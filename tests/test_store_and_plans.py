@@ -100,3 +100,12 @@ def test_approx_visitors_within_bounds(spark):
     close = sum(abs(approx[k][1] - v) <= 0.05 * v for k, v in exact.items())
     assert close >= 0.95 * len(exact)
     assert all(abs(approx[k][1] - v) <= 0.15 * v + 1 for k, v in exact.items())
+
+
+def test_model_tables_have_declared_schemas(spark, tmp_path):
+    from dimfold.sources.tables import MODEL_TABLES, create_model_tables
+    create_model_tables(spark, str(tmp_path / "model"), replace=True)
+    for name, (schema, parts) in MODEL_TABLES.items():
+        got = spark.table(name).schema
+        assert sorted(f.name for f in got.fields) == sorted(f.name for f in schema.fields)
+        assert spark.table(name).count() == 0
