@@ -53,9 +53,14 @@ def snapshots(films: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR,
     return cumulative.cumulative_backfill(films, first, last, SPEC, with_films)
 
 
-def history_as_of(films: DataFrame, as_of: int) -> DataFrame:
-    """Type-2 history as of ``as_of`` from the slim snapshots up to it."""
-    return scd.scd2_backfill(snapshots(films, FIRST_YEAR, as_of, with_films=False), as_of, HISTORY)
+def history_as_of(films: DataFrame, as_of: int, last: int = LAST_YEAR) -> DataFrame:
+    """Type-2 history as of ``as_of`` from the slim snapshots up to it.
+
+    A snapshot depends only on facts up to its own year, so the snapshots are always
+    built through ``last`` and cut at ``as_of``: every history and snapshot of one job
+    then shares a single plan, and Spark computes its shuffles once.
+    """
+    return scd.scd2_backfill(snapshots(films, FIRST_YEAR, last, with_films=False), as_of, HISTORY)
 
 
 # ---------------------------------------------------------------- queries
