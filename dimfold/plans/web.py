@@ -207,6 +207,18 @@ def web_events_device_enrich(spark: SparkSession, root: str) -> DataFrame:
                         [F.col("browser_type").alias("device_browser_type"), "os_type", "device_type"])
 
 
+def device_browser_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per device type: hits of known devices, and those whose browser differs from the
+    device's own browser (compared as stored), for spotting shared or spoofed devices."""
+    devices = read_input(spark, root, "devices")
+    hits = web_events(spark, root).filter(F.col("browser_type").isNotNull())
+    enriched = joins.lookup(hits, devices, "device_id",
+                            [F.col("browser_type").alias("device_browser_type"), "device_type"], how="inner")
+    return enriched.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("browser_type") != F.col("device_browser_type")).alias("mismatched_hits"))
+
+
 def web_events_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Exact replays dropped."""
     return web_events(spark, root).distinct()
@@ -283,6 +295,17 @@ def host_daily_visitors_approx(spark: SparkSession, root: str, rsd: float = 0.02
         F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("user_id", rsd).alias("approx_visitors"))
 
 
+def host_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct visitors and hits per (month, host).
+
+    The reduced fact's daily visitor slots cannot be summed into a monthly distinct
+    count; this is that count, computed in two phases like the daily one.
+    """
+    kept = visitor_hits(web_events(spark, root)).withColumn("month", F.trunc(F.to_date("event_time"), "month"))
+    return kept.groupBy("month", "host").agg(F.count(F.lit(1)).alias("hits"),
+                                             F.count_distinct("user_id").alias("visitors"))
+
+
 def reduced(events: DataFrame, pad_to_31: bool = False) -> DataFrame:
     return activity.monthly_arrays(daily(events), ["host"], REDUCED_METRICS, pad_to_31)
 

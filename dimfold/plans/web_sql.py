@@ -151,3 +151,14 @@ SELECT month, CAST(rank AS INTEGER) AS rank, host, hits FROM (
     FROM web_events WHERE event_time IS NOT NULL AND host IS NOT NULL AND user_id IS NOT NULL
     GROUP BY 1, 2))
 WHERE rank <= 10"""
+
+DEVICE_BROWSER_MISMATCH_SQL = """
+SELECT d.device_type, count(*) AS hits,
+       count(*) FILTER (WHERE e.browser_type <> d.browser_type) AS mismatched_hits
+FROM web_events e JOIN devices d ON e.device_id = d.device_id
+WHERE e.browser_type IS NOT NULL GROUP BY d.device_type"""
+
+HOST_MONTHLY_VISITORS_SQL = """
+SELECT CAST(date_trunc('month', CAST(event_time AS DATE)) AS DATE) AS month, host, count(*) AS hits,
+       count(DISTINCT user_id) AS visitors
+FROM web_events WHERE event_time IS NOT NULL AND host IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2"""
