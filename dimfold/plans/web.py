@@ -42,6 +42,27 @@ def web_events(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "web_events")
 
 
+def stage_by_day(reduced_rows: DataFrame, path: str) -> str:
+    """Write rows already reduced to the day grain, partitioned by ``activity_date``.
+
+    The daily loads replay history one day at a time. Reducing the events to the day
+    grain in one pass and reading back one date folder per load scans the events once;
+    filtering the raw events per day would read every row group whose time range
+    overlaps the day, which late rows make many times the table.
+    """
+    reduced_rows.write.mode("overwrite").partitionBy("activity_date").parquet(path)
+    return path
+
+
+def staged_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.date) -> DataFrame:
+    """The staged rows of ``day`` (an empty frame for a day without rows)."""
+    from dimfold.sources.store import exists
+    folder = f"{path}/activity_date={day.isoformat()}"
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema).withColumn("activity_date", F.lit(day))
+    return spark.read.schema(schema).parquet(folder).withColumn("activity_date", F.lit(day))
+
+
 def days(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     a, b = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
@@ -176,10 +197,22 @@ def device_datelist_int(spark: SparkSession, root: str) -> DataFrame:
     return wide.write(filled, 2, unique=DEVICE_KEYS).select(*DEVICE_KEYS, "datelist_int")
 
 
-def load_device_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
-    """Merge one day's hits into the latest stored version; publish it as version ``day``."""
+DEVICE_DAY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("device_id", T.LongType()),
+                           T.StructField("browser_type", T.StringType())])
+
+
+def device_days(events: DataFrame, first: str, last: str) -> DataFrame:
+    """Distinct (user, device, browser, date) of the hits on ``first..last``."""
+    hits = device_hits(events, first, last)
+    return hits.select(*BROWSER_KEYS, F.to_date("event_time").alias("activity_date")).distinct()
+
+
+def load_device_day(day_rows: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
+    """Merge one day's (user, device, browser) rows into the latest stored version and
+    publish the result as version ``day``."""
     prev = table.read_one(table.latest()).drop("datelist_int")
-    batch = device_maps(events, day.isoformat(), day.isoformat())
+    lists = day_rows.groupBy(*BROWSER_KEYS).agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
+    batch = activity.date_maps(lists, DEVICE_KEYS, "browser_type", "dates", "device_activity_datelist")
     merged = with_datelist_int(activity.merge_maps(prev, batch, DEVICE_KEYS, "device_activity_datelist"))
     return table.write(merged, day_version(day))
 
@@ -194,9 +227,10 @@ def daily_loads(table: PartitionedTable, day_list: list[dt.date], load) -> None:
 
 def user_devices_cumulated_load(spark: SparkSession, root: str) -> DataFrame:
     """January 2023 loaded one day at a time into an empty user_devices_cumulated."""
-    events = web_events(spark, root)
-    table = device_store(spark, run_folder(spark, "user_devices_cumulated_load"))
-    daily_loads(table, days(*JANUARY), lambda d: load_device_day(events, table, d))
+    folder = run_folder(spark, "user_devices_cumulated_load")
+    stage = stage_by_day(device_days(web_events(spark, root), *JANUARY), f"{folder}/staged_days")
+    table = device_store(spark, folder)
+    daily_loads(table, days(*JANUARY), lambda d: load_device_day(staged_day(spark, stage, DEVICE_DAY, d), table, d))
     return table.read_one(table.latest())
 
 
@@ -250,11 +284,19 @@ def host_store(spark: SparkSession, path: str) -> PartitionedTable:
 
 def upsert_hosts(table: PartitionedTable, batch_events: DataFrame, version: int) -> DataFrame:
     """Unite a batch's dates with the latest stored lists; publish as ``version``."""
+    return upsert_host_lists(table, host_lists(batch_events), version)
+
+
+def upsert_host_lists(table: PartitionedTable, lists: DataFrame, version: int) -> DataFrame:
+    """Unite (host, host_activity_datelist) rows with the latest stored lists."""
     prev = table.read_one(table.latest())
-    merged = activity.merge_lists(prev, host_lists(batch_events), ["host"], "host_activity_datelist")
+    merged = activity.merge_lists(prev, lists, ["host"], "host_activity_datelist")
     return table.write(merged, version)
 
 
+HOST_DAY = T.StructType([T.StructField("host", T.StringType())])
+
+
 def hosts_cumulated_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Lists before February 2023 upserted with the hits from 2023-01-25 on."""
     events = web_events(spark, root)
@@ -267,9 +309,16 @@ def hosts_cumulated_incremental(spark: SparkSession, root: str) -> DataFrame:
 def hosts_cumulated_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """hosts_cumulated built one day at a time over the whole event span."""
     events = web_events(spark, root)
-    table = host_store(spark, run_folder(spark, "hosts_cumulated_daily_load"))
-    daily_loads(table, days(*event_span(events)),
-                lambda d: upsert_hosts(table, events.filter(in_days(F.col("event_time"), d, d)), day_version(d)))
+    folder = run_folder(spark, "hosts_cumulated_daily_load")
+    host_days = host_hits(events).select("host", F.to_date("event_time").alias("activity_date")).distinct()
+    stage = stage_by_day(host_days, f"{folder}/staged_days")
+    table = host_store(spark, folder)
+
+    def load(d: dt.date) -> DataFrame:
+        rows = staged_day(spark, stage, HOST_DAY, d)
+        lists = rows.groupBy("host").agg(F.array_sort(F.collect_set("activity_date")).alias("host_activity_datelist"))
+        return upsert_host_lists(table, lists, day_version(d))
+    daily_loads(table, days(*event_span(events)), load)
     return table.read_one(table.latest())
 
 
@@ -320,6 +369,10 @@ def host_activity_reduced_padded(spark: SparkSession, root: str) -> DataFrame:
     return reduced(web_events(spark, root), pad_to_31=True)
 
 
+DAY_METRICS = T.StructType([T.StructField("host", T.StringType()), T.StructField("hits", T.LongType()),
+                            T.StructField("visitors", T.LongType())])
+
+
 class ReducedStore:
     """host_activity_reduced kept as one versioned table per month."""
 
@@ -350,12 +403,16 @@ class ReducedStore:
         return out.select(*HOST_ACTIVITY_REDUCED.fieldNames())
 
     def load_day(self, events: DataFrame, day: dt.date, version: int, add: bool = False) -> DataFrame:
-        """Fold one day's metrics into its month; the result is the month's ``version``."""
+        """Fold one day's metrics, computed from ``events``, into its month."""
+        return self.load_day_metrics(daily(events.filter(in_days(F.col("event_time"), day, day))), day, version, add)
+
+    def load_day_metrics(self, day_metrics: DataFrame, day: dt.date, version: int, add: bool = False) -> DataFrame:
+        """Fold one day's (host, activity_date, hits, visitors) rows into its month; the
+        result is the month's ``version``."""
         m = day.replace(day=1)
         t = self.month(m)
         prev = t.read_one(t.latest()).withColumn("month", F.lit(m))
-        todays = (daily(events.filter(in_days(F.col("event_time"), day, day)))
-                  .withColumn("month", F.trunc("activity_date", "month"))
+        todays = (day_metrics.withColumn("month", F.trunc("activity_date", "month"))
                   .withColumn("day", F.dayofmonth("activity_date")).drop("activity_date"))
         nxt = activity.set_day_slots(prev, todays, ["host"], REDUCED_METRICS, add)
         return t.write(nxt, version)
@@ -364,22 +421,26 @@ class ReducedStore:
 def host_activity_reduced_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """host_activity_reduced loaded one day at a time, replacing each day's slots."""
     events = web_events(spark, root)
-    store = ReducedStore(spark, run_folder(spark, "host_activity_reduced_daily_load"))
+    folder = run_folder(spark, "host_activity_reduced_daily_load")
+    stage = stage_by_day(daily(events), f"{folder}/staged_days")
+    store = ReducedStore(spark, folder)
     done = store.loaded_days()
     for d in days(*event_span(events)):
         if day_version(d) not in done:
-            store.load_day(events, d, day_version(d))
+            store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d, day_version(d))
     return store.read()
 
 
 def host_activity_reduced_additive(spark: SparkSession, root: str, replay: str = "2023-01-15") -> DataFrame:
     """The additive load: each day's counts added into the slots; ``replay`` loaded twice."""
     events = web_events(spark, root)
-    store = ReducedStore(spark, run_folder(spark, "host_activity_reduced_additive"))
+    folder = run_folder(spark, "host_activity_reduced_additive")
+    stage = stage_by_day(daily(events), f"{folder}/staged_days")
+    store = ReducedStore(spark, folder)
     seq = days(*event_span(events)) + [dt.date.fromisoformat(replay)]
     for i, d in enumerate(seq, start=1):
         # Versions count loads, not days, since a replayed day is a load of its own.
-        store.load_day(events, d, i, add=True)
+        store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d, i, add=True)
     return store.read()
 
 
