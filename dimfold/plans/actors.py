@@ -24,8 +24,8 @@ from dimfold.operators import checks, cumulative, scd
 from dimfold.operators.cumulative import CumulativeSpec
 from dimfold.operators.scd import ScdSpec
 from dimfold.session import run_folder
-from dimfold.sources.store import PartitionedTable
-from dimfold.sources.tables import ACTORS, ACTORS_HISTORY_SCD, FILM, read_input
+from dimfold.sources.store import PartitionedTable, exists
+from dimfold.sources.tables import ACTORS, ACTORS_HISTORY_SCD, FILM, INPUT_SCHEMAS, read_input
 
 FIRST_YEAR, LAST_YEAR = 1970, 2021
 SPEC = CumulativeSpec()
@@ -174,6 +174,17 @@ def actor_snapshot_films_unnest(spark: SparkSession, root: str) -> DataFrame:
         "f.film", "f.votes", "f.rating", "f.filmid")
 
 
+FACTS_NO_YEAR = T.StructType([f for f in INPUT_SCHEMAS["actor_films"].fields if f.name != "year"])
+
+
+def year_facts(spark: SparkSession, staged: str, year: int) -> DataFrame:
+    """The staged facts of ``year`` (empty when the year has none)."""
+    folder = f"{staged}/year={year}"
+    df = (spark.read.schema(FACTS_NO_YEAR).parquet(folder) if exists(spark, folder)
+          else spark.createDataFrame([], FACTS_NO_YEAR))
+    return df.withColumn("year", F.lit(year))
+
+
 def yearly_load(spark: SparkSession, films: DataFrame, path: str, first: int = FIRST_YEAR,
                 last: int = LAST_YEAR) -> DataFrame:
     """The yearly actor job over ``first..last`` against the store at ``path``.
@@ -189,8 +200,14 @@ def yearly_load(spark: SparkSession, films: DataFrame, path: str, first: int = F
     start = first
     while start in done and start <= last:
         start += 1
+    if start > last:
+        return history.read([last]).select(*ACTORS_HISTORY_SCD.fieldNames())
+    # One pass partitions the facts by year, so each yearly load reads only its year's
+    # folder instead of filtering the whole table again.
+    staged = f"{path}/staged_films"
+    films.filter(F.col("year").between(start, last)).write.mode("overwrite").partitionBy("year").parquet(staged)
     for year in range(start, last + 1):
-        snap = cumulative_load_year(films, actors, year)
+        snap = cumulative_load_year(year_facts(spark, staged, year), actors, year)
         history_load_year(history, snap.select("actorid", "current_year", "quality_class", "is_active"), year)
     return history.read([last]).select(*ACTORS_HISTORY_SCD.fieldNames())
 
