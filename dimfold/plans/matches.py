@@ -21,7 +21,7 @@ with the data and are joined by shuffle (or bucket) joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimfold.operators import joins
@@ -183,6 +183,32 @@ def playlist_map_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("player_total_kills").alias("avg_kills"), F.count_distinct("match_id").alias("total_plays"))
 
 
+def duration_seconds(iso: Column) -> Column:
+    """Seconds of an ISO 8601 time duration such as ``PT1H2M16.61S``; NULL if unparsable."""
+    ok = iso.rlike(r"^PT(\d+H)?(\d+M)?(\d+(\.\d+)?S)?$") & (iso != "PT")
+
+    def part(pattern: str) -> Column:
+        text = F.regexp_extract(iso, pattern, 1)
+        return F.when(text != "", text.cast("double")).otherwise(F.lit(0.0))
+    total = part(r"(\d+)H") * 3600 + part(r"(\d+)M") * 60 + part(r"(\d+(?:\.\d+)?)S")
+    return F.when(ok, total)
+
+
+def match_completion_by_playlist(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per playlist: matches, the share not over, and the approximate median duration.
+
+    The median is ``percentile_approx`` (rank error at most 1/``accuracy`` of the group),
+    whose buffers merge map-side, so a playlist holding most matches is never gathered
+    into one task as raw values.
+    """
+    m = table(spark, root, "match_records").select("playlist_id", "is_match_over", "match_duration")
+    secs = duration_seconds(F.col("match_duration"))
+    return m.groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        (F.count_if(~F.col("is_match_over")) / F.count(F.lit(1))).alias("not_over_share"),
+        F.percentile_approx(secs, 0.5, accuracy).alias("median_duration_seconds"))
+
+
 # ---------------------------------------------------------------- fan-out family
 
 def per_match_details(details: DataFrame) -> DataFrame:

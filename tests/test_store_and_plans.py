@@ -109,3 +109,29 @@ def test_model_tables_have_declared_schemas(spark, tmp_path):
         got = spark.table(name).schema
         assert sorted(f.name for f in got.fields) == sorted(f.name for f in schema.fields)
         assert spark.table(name).count() == 0
+
+
+def test_match_completion_against_exact_median(spark):
+    import duckdb
+    from pyspark.sql import functions as F
+    from dimfold.plans.matches import duration_seconds
+    # Made-up durations for the parser.
+    parsed = spark.createDataFrame([("PT11M16.61S",), ("PT1H2M3S",), ("PT45S",), ("bad",), (None,)], "d string")
+    assert [r.s for r in parsed.select(duration_seconds(F.col("d")).alias("s")).collect()] == [676.61, 3723.0, 45.0, None, None]
+    root = data_dir("sf0.01")
+    got = {r.playlist_id: r for r in matches.match_completion_by_playlist(spark, root).collect()}
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        WITH m AS (SELECT playlist_id, is_match_over,
+                          coalesce(TRY_CAST(regexp_extract(match_duration, '(\\d+)H', 1) AS DOUBLE), 0) * 3600
+                        + coalesce(TRY_CAST(regexp_extract(match_duration, '(\\d+)M', 1) AS DOUBLE), 0) * 60
+                        + coalesce(TRY_CAST(regexp_extract(match_duration, '(\\d+(?:\\.\\d+)?)S', 1) AS DOUBLE), 0) AS s
+                   FROM read_parquet('{root}/match_records.parquet'))
+        SELECT playlist_id, count(*), avg(CASE WHEN is_match_over THEN 0 ELSE 1 END),
+               quantile_disc(s, 0.5), quantile_disc(s, 0.49), quantile_disc(s, 0.51) FROM m GROUP BY playlist_id
+    """).fetchall()
+    assert set(got) == {r[0] for r in rows}
+    for pid, n, share, mid, lo, hi in rows:
+        g = got[pid]
+        assert g.matches == n and abs(g.not_over_share - share) < 1e-9
+        assert min(lo, mid) <= g.median_duration_seconds <= max(hi, mid)
