@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.functions.classes import QUALITY_LABELS
+from dimfold.functions.classes import QUALITY_LABELS, quality_class
 from dimfold.operators import checks, cumulative, scd
 from dimfold.operators.cumulative import CumulativeSpec
 from dimfold.operators.scd import ScdSpec
@@ -70,6 +70,15 @@ def actor_films_distinct(spark: SparkSession, root: str) -> DataFrame:
     return actor_films(spark, root).distinct()
 
 
+def actor_films_rating_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct films per release year and rating band, the band of each film's own
+    rating by the quality-class edges (NULL rating as its own band), so the class
+    thresholds can be checked against the raw ratings of every year."""
+    films = actor_films(spark, root).select("filmid", "year", "rating").distinct()
+    band = quality_class(F.col("rating"), F.when(F.col("rating").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+    return films.groupBy("year", band.alias("rating_band")).agg(F.count_distinct("filmid").alias("films"))
+
+
 def actor_films_key_check(spark: SparkSession, root: str) -> DataFrame:
     """(actorid, filmid) keys on more than one row or holding a NULL."""
     return checks.key_violations(actor_films(spark, root), ["actorid", "filmid"])

@@ -116,3 +116,9 @@ SELECT actorid, CAST(position AS INTEGER) AS position, f.film AS film, f.votes A
        f.rating AS rating, f.filmid AS filmid FROM e"""
 
 ACTOR_DIMENSION_YEARLY_LOAD_SQL = ACTORS_SCD_BACKFILL_SQL
+
+ACTOR_FILMS_RATING_BANDS_SQL = """
+SELECT year, CASE WHEN rating IS NULL THEN NULL WHEN rating > 8 THEN 'star' WHEN rating > 7 THEN 'good'
+                  WHEN rating > 6 THEN 'average' ELSE 'bad' END AS rating_band,
+       count(DISTINCT filmid) AS films
+FROM (SELECT DISTINCT filmid, year, rating FROM actor_films) GROUP BY 1, 2"""
