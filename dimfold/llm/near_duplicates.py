@@ -10,8 +10,9 @@ reaches a threshold. No link is missed, and no text is compared with all others:
    n-gram form a tile.
 3. In each tile every set is held against one pivot. The bitmaps' bit counts bound the
    overlap from above; pairs that could still link are decided on the full sorted arrays.
-4. Tiles whose sets are not yet connected compare the remaining sets in blocks in the same
-   way: bit counts first, then arrays. Only pairs of different groups matter there.
+4. In tiles whose sets are not yet connected, bit counts find the sets that could link with
+   another group of the tile; the arrays of that group's sets then decide. Both comparisons
+   run in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,42 +162,71 @@ def _linked(percent: int):
     return run
 
 
-def _block_pairs(percent: int):
-    """Compare the sets of one block of a tile by bit counts; rows come sorted by block."""
+def _pieces(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, pa.RecordBatch, pa.RecordBatch]]:
+    """Cut rows sorted by block into (whether a new block begins, waiting rows, visiting rows)."""
+    last = None
+    for batch in batches:
+        own = np.stack([batch.column(c).to_numpy() for c in keys], 1)
+        probe = batch.column("probe")
+        for low, high in zip(cuts := [0, *(np.flatnonzero((own[1:] != own[:-1]).any(1)) + 1), len(own)], cuts[1:]):
+            if high > low:
+                piece, visiting = batch.slice(low, high - low), probe.slice(low, high - low)
+                yield last is None or bool((own[low] != last).any()), piece.filter(pc.invert(visiting)), piece.filter(visiting)
+                last = own[low]
 
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        doc, n, group, probe = (rows.column(c).to_numpy() for c in ("doc", "n", "component", "probe"))
-        bits = rows.column("bits").to_pylist()
-        width, left, right = np.array([len(b) for b in bits]), [], []
-        for w in np.unique(width):
-            # Sets that can link differ by at most one width.
-            near = np.flatnonzero((width == w) | (width == 2 * w))
-            near = near[~probe[near]]
-            if not len(near):
-                continue
-            table = np.stack([_folded(bits[i], w) for i in near])
-            for i in np.flatnonzero(probe & ((width == w) | (width == 2 * w))):
-                own = _folded(bits[i], w)
-                most = np.minimum(n[i] - np.bitwise_count(own & ~table).sum(1, dtype=np.int64), n[near] - np.bitwise_count(table & ~own).sum(1, dtype=np.int64))
-                hit = near[(most >= _least_overlap(n[i], n[near], percent)) & (group[near] != group[i])]
-                left += [doc[i]] * len(hit)
-                right += doc[hit].tolist()
-        return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+def _promising(percent: int):
+    """By bit counts: which sets could link with a member of which other group of their tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = [], None
-        for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("gram", "i", "j")], 1)
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                if high > low:
-                    if key is not None and (keys[low] != key).any():
-                        yield compare(pa.Table.from_batches(held))
-                        held = []
-                    key = keys[low]
-                    held.append(batch.slice(low, high - low))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+        tables: dict[int, list] = {}
+        for new, waiting, visiting in _pieces(batches, ["gram", "i", "j"]):
+            if new:
+                tables = {}
+            for n, group, bits in zip(*(waiting.column(c).to_pylist() for c in ("n", "component", "bits")), strict=True):
+                tables.setdefault(len(bits), []).append((n, group, np.frombuffer(bits, U64)))
+            found = set()
+            stacked = {w: tuple(np.array(x) for x in zip(*rows, strict=True)) for w, rows in tables.items()} if len(visiting) else {}
+            for doc, n, group, bits in zip(*(visiting.column(c).to_pylist() for c in ("doc", "n", "component", "bits")), strict=True):
+                # Sets that can link differ by at most one width; the wider one is folded.
+                for w in (len(bits) // 2, len(bits), len(bits) * 2):
+                    if w in stacked:
+                        sizes, groups, table = stacked[w]
+                        narrow = min(w, len(bits))
+                        own = _folded(bits, narrow)
+                        if w > narrow:
+                            table = table[:, :len(own)] | table[:, len(own):]
+                        most = np.minimum(n - np.bitwise_count(own & ~table).sum(1, dtype=np.int64), sizes - np.bitwise_count(table & ~own).sum(1, dtype=np.int64))
+                        found |= {(doc, int(g)) for g in groups[(most >= _least_overlap(n, sizes, percent)) & (groups != group)]}
+            if found:
+                docs, groups = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(groups, pa.int64())], names=["doc", "component"])
+
+    return run
+
+
+def _joining(percent: int):
+    """By the sorted arrays: one link from each visiting set to the group's sets in a block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs: list[int] = []
+        sets: list[np.ndarray] = []
+        for new, waiting, visiting in _pieces(batches, ["component", "j"]):
+            if new:
+                docs, sets = [], []
+            docs += waiting.column("doc").to_pylist()
+            sets += [np.frombuffer(v, U64) for v in waiting.column("grams").to_pylist()]
+            if not len(visiting) or not sets:
+                continue
+            sizes, every, links = np.array([len(s) for s in sets]), np.concatenate(sets), []
+            begins = np.r_[0, np.cumsum(sizes)[:-1]]
+            for doc, grams in zip(visiting.column("doc").to_pylist(), visiting.column("grams").to_pylist(), strict=True):
+                own = np.frombuffer(grams, U64)
+                shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+                linked = np.flatnonzero(np.add.reduceat(shared, begins, dtype=np.int64) >= _least_overlap(len(own), sizes, percent))
+                if len(linked):
+                    links.append((doc, docs[linked[0]]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return run
 
@@ -222,32 +253,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A few pivots per group of copies: the order within a tile depends little on the tile.
     tiles = stored(
         texts.select("text").mapInArrow(run, schema).repartition("gram")
-        .sortWithinPartitions("gram", F.xxhash64("node", F.pmod("gram", F.lit(8))))
+        .sortWithinPartitions("gram", F.xxhash64("node", F.pmod("gram", F.lit(3))))
         .mapInArrow(_stars, "gram long, a long, na long, b long, nb long"), "tiles")
 
     nodes = stored(sized.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("bits")), "sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Of pairs (a, b) of representative texts those that link."""
-        pairs = stored(pairs.distinct(), "candidates")
-        wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
+    def arrays_of(wanted: DataFrame) -> DataFrame:
+        """The sorted hashes of the texts in ``wanted(doc)``."""
 
-        def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for _, s in _sets(batch.column(1), words)], pa.binary())], names=["doc", "grams"])
 
-        sets = stored(texts.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(arrays, "doc long, grams binary"), "arrays")
-        return stored(pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("set_a")), "a")
-                      .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("set_b")), "b")
-                      .mapInArrow(_linked(percent), "a long, b long"), "links")
+        return stored(texts.join(wanted.distinct(), "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(run, "doc long, grams binary"), "arrays")
 
     fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
     stars = tiles.filter(fits).select("a", "na", "b", "nb").distinct()
-    links = verified(
+    pairs = stored(
         stars.join(nodes.select(F.col("node").alias("a"), F.col("doc").alias("doc_a"), F.col("bits").alias("bits_a")), "a")
         .join(nodes.select(F.col("node").alias("b"), F.col("doc").alias("doc_b"), F.col("bits").alias("bits_b")), "b")
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "na", "nb", "bits_a", "bits_b")
-        .mapInArrow(_could_link(percent), "a long, b long"))
+        .mapInArrow(_could_link(percent), "a long, b long").distinct(), "candidates")
+    arrays = arrays_of(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+    links = stored(pairs.join(arrays.select(F.col("doc").alias("a"), F.col("grams").alias("set_a")), "a")
+                   .join(arrays.select(F.col("doc").alias("b"), F.col("grams").alias("set_b")), "b")
+                   .mapInArrow(_linked(percent), "a long, b long"), "links")
     groups = connected_components(links)
 
     # Tiles of three sets and more whose sets are not all in one group yet.
@@ -265,9 +295,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Each set waits in its own blocks; those outside the tile's largest group visit every block.
     waiting = placed.select("gram", "node", F.lit(False).alias("probe"), F.col("own").alias("j"), F.explode("every").alias("i"))
     visiting = placed.filter("component <> main").select("gram", "node", F.lit(True).alias("probe"), F.explode("every").alias("j"), F.col("own").alias("i"))
-    more = verified(
-        waiting.union(visiting).join(grouped, "node").select("gram", "i", "j", "doc", "n", "component", "probe", "bits")
-        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j").mapInArrow(_block_pairs(percent), "a long, b long"))
+    asked = stored(
+        waiting.union(visiting).join(grouped, "node").select("gram", "i", "j", "probe", "doc", "n", "component", "bits")
+        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "probe").mapInArrow(_promising(percent), "doc long, component long").distinct(), "promising")
+
+    # Each such set is held against all sets of the other group, again in blocks.
+    parts = F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")
+    sized_groups = grouped.join(asked.select("component").distinct(), "component", "left_semi").groupBy("component").agg(parts)
+    waiting = grouped.select("doc", "component").join(sized_groups, "component").select("component", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("j"), F.lit(False).alias("probe"), "doc")
+    visiting = asked.join(sized_groups, "component").select("component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"), F.lit(True).alias("probe"), "doc")
+    placed = stored(waiting.union(visiting), "open_groups")
+    more = stored(placed.join(arrays_of(placed.select("doc")), "doc").select("component", "j", "probe", "doc", "grams")
+                  .repartition("component", "j").sortWithinPartitions("component", "j", "probe").mapInArrow(_joining(percent), "a long, b long"), "links")
 
     groups = connected_components(links.union(more))
     labelled = sized.join(nodes.select("node", F.col("doc").alias("first")), "node", "left").join(

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.llm.decontamination import contamination
+from dimfold.llm.html_text import main_texts
+from dimfold.llm.licenses import license_spans
 from dimfold.llm.mixing import mix_sources
 from dimfold.llm.near_duplicates import near_duplicates
+from dimfold.llm.top_k import top_k
 from dimfold.llm.toxicity import learn_grammar, toxicity
+from dimfold.llm.url_filter import Rule, judge_pages
 
 TOXIC_FROM = 0.3
+URL_RULES = [Rule("net/", allow=False), Rule("example.net/en/", allow=True), Rule("example.com/de/", allow=False), Rule("org/fr/", allow=True)]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +50,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Order the documents as a mixture of evened-out sources, each used in full and at most four times."""
     return mix_sources(_table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by the rules above and by its aliases."""
+    return judge_pages(_table(spark, root, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, with its length in characters."""
+    return main_texts(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 closest other vectors for each vector whose id is divisible by 20."""
+    return top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document, with their place and coverage."""
+    return license_spans(_table(spark, root, "documents"))
