@@ -8,6 +8,8 @@ reach the k-th best score. Shard results are merged into one ranking per query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,43 +21,58 @@ SHARD, QUERIES = 8192, 1024
 PROBE_TERMS = 8
 
 
-def _max_score(query: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, high: np.ndarray, low: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of all vectors that may be among the best k of the shard."""
-    bound = np.maximum(query * high, query * low)
-    terms = np.argsort(np.minimum(query * high, query * low) - bound, kind="stable")
-    rest = np.r_[np.cumsum(bound[terms][::-1])[::-1], 0]
-    seeds = np.flatnonzero(allowed[:16 * k])
-    least = np.partition(vectors[seeds] @ query, -k)[-k] if len(seeds) >= k else -np.inf
-    # Non-essential terms can't lift a vector to the k-th best score by themselves.
-    essential = int(np.clip(np.argmax(rest < max(least, 1)), PROBE_TERMS, len(terms)))
-    alive = np.flatnonzero(allowed)
-    scores = (vectors[:, terms[:essential]] @ query[terms[:essential]])[alive]
-    for at in range(essential, len(terms) + PROBE_TERMS, PROBE_TERMS):
-        competitive = scores + rest[min(at, len(terms))] >= least
-        alive, scores = alive[competitive], scores[competitive]
-        more = terms[at:at + PROBE_TERMS]
-        if len(more):
+def _max_score(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the positions and scores of its best k vectors of the shard."""
+    high, low = vectors.max(0), vectors.min(0)
+    bound, floor = np.maximum(queries * high, queries * low), np.minimum(queries * high, queries * low)
+    terms = np.argsort(floor - bound, axis=1, kind="stable")
+    # rest[q, t]: the most that query q's terms from the t-th on can add.
+    rest = np.cumsum(np.take_along_axis(bound, terms, 1)[:, ::-1], 1)[:, ::-1]
+    rest = np.hstack([rest, np.zeros((len(queries), 1), rest.dtype)])
+    essential = np.empty(len(queries), np.int64)
+    least = np.full(len(queries), -np.inf)
+    seeds = (queries @ vectors[:16 * k].T).astype(float)
+    seeds[query_ids[:, None] == ids[:16 * k]] = -np.inf
+    if seeds.shape[1] > k:
+        least = np.partition(seeds, -k, 1)[:, -k]
+    for q in range(len(queries)):
+        # The other terms can't lift a vector to the k-th best score by themselves.
+        essential[q] = max(1, int(np.argmax(rest[q] <= max(least[q], 0))))
+    traversed = np.zeros_like(queries)
+    np.put_along_axis(traversed, terms, np.where(np.arange(queries.shape[1]) < essential[:, None], np.take_along_axis(queries, terms, 1), 0), 1)
+    partial = traversed @ vectors.T
+    for q, query in enumerate(queries):
+        scores, at = partial[q], int(essential[q])
+        if len(scores) > 4 * k:
+            # The best so far, scored in full, raise the k-th best score.
+            leading = np.argpartition(scores, -2 * k)[-2 * k:]
+            full = (vectors[leading] @ query)[ids[leading] != query_ids[q]]
+            least[q] = max(least[q], np.partition(full, -k)[-k] if len(full) >= k else -np.inf)
+        alive = np.flatnonzero((scores + rest[q, at] >= least[q]) & (ids != query_ids[q]))
+        scores = scores[alive]
+        while at < len(query) and len(alive):
+            more = terms[q, at:at + PROBE_TERMS]
             scores = scores + vectors[np.ix_(alive, more)] @ query[more]
-    return alive, scores
+            at = min(at + PROBE_TERMS, len(query))
+            competitive = scores + rest[q, at] >= least[q]
+            alive, scores = alive[competitive], scores[competitive]
+        best = np.lexsort((ids[alive], -scores))[:k]
+        yield alive[best], scores[best]
 
 
 def _search_shard(k: int):
     def run(rows: pa.Table) -> pa.Table:
         ids, asks = rows.column("id").to_numpy(), rows.column("asks").to_numpy(zero_copy_only=False)
         values = rows.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        # Doubles hold these sums exactly up to 2 ** 53; beyond that integers are used.
-        most = float(np.abs(values.astype(float)).max(initial=0))
-        values = values.astype(float) if most * most * values.shape[1] < 2**53 else values
-        vectors, own = values[~asks], ids[~asks]
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(vectors):
-            high, low = vectors.max(0), vectors.min(0)
-            for query, vector in zip(ids[asks], values[asks], strict=True):
-                found, scores = _max_score(vector, vectors, own != query, high, low, k)
-                best = np.lexsort((own[found], -scores))[:k]
-                out.append((np.full(len(best), query), own[found][best], scores[best].astype(np.int64)))
-        columns = [np.concatenate([x[i] for x in out]) if out else np.zeros(0, np.int64) for i in range(3)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+        # Floating-point numbers hold these sums exactly up to a limit; beyond it integers are used.
+        most = float(np.abs(values.astype(float)).max(initial=0)) ** 2 * values.shape[1]
+        values = values.astype(np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64)
+        out = [(np.zeros(0, np.int64),) * 3]
+        if asks.any() and not asks.all():
+            own = ids[~asks]
+            for query, (found, scores) in zip(ids[asks], _max_score(values[asks], ids[asks], values[~asks], own, k), strict=True):
+                out.append((np.full(len(found), query), own[found], scores.astype(np.int64)))
+        return pa.table({name: np.concatenate([x[i] for x in out]) for i, name in enumerate(("query_id", "vec_id", "score"))})
 
     return run
 
@@ -65,7 +82,7 @@ def top_k(vectors: DataFrame, asks: Column, k: int = 20, id_col: str = "vec_id",
 
     Components count as ``floor(scale * x)``. Returns (query_id, rank, vec_id, score), fewer
     than k rows where there are fewer others; ties go to the smaller id. A row is no
-    candidate for a query of its own id. Vectors that are null, empty, or hold a null or
+    candidate for a query of its own id, and an id that repeats asks once, with its least vector. Vectors that are null, empty, or hold a null or
     non-finite component take no part; only vectors of one length are compared.
     Every query meets every vector, in blocks of bounded size, so the work is their product.
     """
@@ -78,7 +95,8 @@ def top_k(vectors: DataFrame, asks: Column, k: int = 20, id_col: str = "vec_id",
     spread = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     postings = rows.select("id", F.lit(False).alias("asks"), "vector", spread(shards, 1).alias("shard"), every(blocks).alias("block"))
-    queries = rows.filter("asks").select("id", "asks", "vector", every(shards).alias("shard"), spread(blocks, 2).alias("block"))
+    asking = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = asking.select("id", F.lit(True).alias("asks"), "vector", every(shards).alias("shard"), spread(blocks, 2).alias("block"))
     found = postings.union(queries).groupBy("shard", "block", F.size("vector")).applyInArrow(_search_shard(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
