@@ -285,19 +285,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         nodes["node"], "doc", "n", "bits", F.coalesce("component", "doc").alias("component"))
     members = tiles.select("gram", F.col("a").alias("node")).union(tiles.select("gram", F.col("b").alias("node"))).distinct()
     members = members.join(grouped.select("node", "component"), "node")
+    largest = F.max(F.struct("sets", "component"))
     open_tiles = (members.groupBy("gram", "component").agg(F.count("*").alias("sets"))
-                  .groupBy("gram").agg(F.sum("sets").alias("sets"), F.count("*").alias("groups"), F.max(F.struct("sets", "component"))["component"].alias("main"))
-                  .filter("sets > 2 AND groups > 1"))
-    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    placed = stored(members.join(open_tiles, "gram").withColumns({"own": own, "every": every}), "open_tiles")
-    # Each set waits in its own blocks; those outside the tile's largest group visit every block.
-    waiting = placed.select("gram", "node", F.lit(False).alias("probe"), F.col("own").alias("j"), F.explode("every").alias("i"))
-    visiting = placed.filter("component <> main").select("gram", "node", F.lit(True).alias("probe"), F.explode("every").alias("j"), F.col("own").alias("i"))
+                  .groupBy("gram").agg(F.sum("sets").alias("sets"), F.count("*").alias("groups"), largest.alias("largest"))
+                  .filter("sets > 2 AND groups > 1")
+                  .select("gram", F.when(F.col("largest.sets") > 2, F.col("largest.component")).alias("main"),
+                          (F.col("sets") - F.when(F.col("largest.sets") > 2, F.col("largest.sets")).otherwise(0)).alias("others")))
+    # Sets outside a tile's large group are held against that group without more ado, and
+    # by bit counts against each other; the large group itself is not sent along.
+    blocks = F.ceil(F.col("others") / BLOCK).cast("int")
+    outside = stored(members.join(open_tiles, "gram").filter("main IS NULL OR component <> main").join(grouped.select("node", "doc"), "node")
+                     .withColumns({"own": F.pmod(F.xxhash64("node"), blocks).cast("int"), "every": F.sequence(F.lit(0), blocks - 1)}), "open_tiles")
+    waiting = outside.select("gram", "node", F.lit(False).alias("probe"), F.col("own").alias("j"), F.explode("every").alias("i"))
+    visiting = outside.select("gram", "node", F.lit(True).alias("probe"), F.explode("every").alias("j"), F.col("own").alias("i"))
     asked = stored(
         waiting.union(visiting).join(grouped, "node").select("gram", "i", "j", "probe", "doc", "n", "component", "bits")
-        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "probe").mapInArrow(_promising(percent), "doc long, component long").distinct(), "promising")
+        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "probe").mapInArrow(_promising(percent), "doc long, component long")
+        .union(outside.filter("main IS NOT NULL").select("doc", "main")).distinct(), "promising")
 
     # Each such set is held against all sets of the other group, again in blocks.
     parts = F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")
