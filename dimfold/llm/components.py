@@ -32,4 +32,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parent = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(parent, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
         tree = stored(smaller.union(parent).distinct(), "components")
-    return tree.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return tree.union(tree.select("b", "b").distinct()).toDF("node", "component")

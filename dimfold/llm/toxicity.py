@@ -161,9 +161,9 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # At most about max_rows ids, which bounds the broadcast.
     chosen = F.broadcast(known.filter(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < limit * (1 << 30)))
     sample = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text")).filter("text IS NOT NULL").join(chosen, "row")
-    # Copies of one text mostly share the long word of least hash; they teach once.
-    long_words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s]{9,}"), F.lit(0))
-    sketch = F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text"))
+    # Copies of one text mostly share the pair of words of least hash; they teach once.
+    pairs = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+\s+\S+"), F.lit(0))
+    sketch = F.coalesce(F.array_min(F.transform(pairs, lambda w: F.xxhash64(w))), F.xxhash64("text"))
     sample = sample.withColumn("sketch", sketch).groupBy("sketch", "toxic").agg(F.min_by("text", "row").alias("text")).select("text", "toxic")
 
     counted = sample.mapInArrow(_count_stems, "stem string, toxic int, texts long").groupBy("stem").agg(
