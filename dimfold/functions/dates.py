@@ -13,6 +13,11 @@ def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def midnight(day: dt.date | str) -> Column:
+    """Start of ``day`` without a zone, so the session's time zone does not move it."""
+    return F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+
+
 def day_bounds(first: dt.date | str, last: dt.date | str) -> tuple[Column, Column]:
     """Half-open timestamp bounds ``[first 00:00, last + 1 day 00:00)``.
 
@@ -21,9 +26,7 @@ def day_bounds(first: dt.date | str, last: dt.date | str) -> tuple[Column, Colum
     """
     first = dt.date.fromisoformat(str(first))
     last = dt.date.fromisoformat(str(last)) + dt.timedelta(days=1)
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(last, dt.time())).cast("timestamp_ntz")
-    return lo, hi
+    return midnight(first), midnight(last)
 
 
 def in_days(ts: Column, first: dt.date | str, last: dt.date | str) -> Column:

@@ -1,9 +1,8 @@
-"""Dimension lookups that stay fast when keys are skewed or missing.
+"""Dimension lookups.
 
-A dimension is broadcast only after its row count has been measured against a limit;
-beyond the limit the join is left to a shuffle join, where adaptive execution splits
-skewed partitions. Fact rows whose key is NULL can never match, so they skip the join
-instead of all hashing to one reducer.
+Fixed dimensions are broadcast after a check of their size in bytes. Dimensions that grow
+with the facts are joined without a hint: Spark broadcasts them while its own statistics
+allow that, and otherwise shuffles and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -11,41 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is copied to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table that may be copied to every executor by a hint.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its measured size allows it."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+def fixed(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint; an error when its estimated size exceeds ``max_bytes``."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        raise ValueError(f"a table of about {size} bytes is too large to broadcast")
+    return F.broadcast(df)
 
 
 def lookup(facts: DataFrame, dim: DataFrame, key: str, columns: list[Column], how: str = "left",
-           dim_key: str | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           dim_key: str | None = None) -> DataFrame:
     """Attach ``columns`` of ``dim`` to each fact row by ``facts[key] == dim[dim_key]``.
 
     ``dim`` must hold each key at most once, so no fact row is multiplied. With
     ``how='left'`` every fact row is kept and unmatched rows get NULLs; with
-    ``how='inner'`` unmatched rows are dropped. Beyond the broadcast limit, fact rows
-    with a NULL key bypass the shuffle join and are added back with NULL columns.
+    ``how='inner'`` unmatched rows are dropped.
     """
-    dim_key = dim_key or key
-    d = dim.select(F.col(dim_key).alias("__lk"), *columns)
-    if small_enough(d, max_rows):
-        # A broadcast hash join handles NULL keys in place, without a shuffle.
-        b = F.broadcast(d)
-        return facts.join(b, facts[key] == b["__lk"], how).drop("__lk")
-    keyed = facts.filter(F.col(key).isNotNull())
-    joined = keyed.join(d, keyed[key] == d["__lk"], how).drop("__lk")
-    if how == "inner":
-        return joined
-    nulls = facts.filter(F.col(key).isNull())
-    for f in d.schema.fields:
-        if f.name != "__lk":
-            nulls = nulls.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return joined.unionByName(nulls)
+    d = dim.select(F.col(dim_key or key).alias("__lk"), *columns)
+    return facts.join(d, facts[key] == d["__lk"], how).drop("__lk")

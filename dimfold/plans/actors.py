@@ -99,9 +99,13 @@ def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     return written.select(*ACTORS.fieldNames())
 
 
-def cumulative_load_year(films: DataFrame, table: PartitionedTable, year: int) -> DataFrame:
-    """Load snapshot ``year`` from the stored snapshot ``year - 1``; a rerun replaces it."""
-    prev = table.read_one(year - 1)
+def cumulative_load_year(films: DataFrame, table: PartitionedTable, year: int, first: int = FIRST_YEAR) -> DataFrame:
+    """Load snapshot ``year`` from the stored snapshot ``year - 1``; only ``first`` has none.
+
+    A rerun replaces the snapshot and withdraws the later ones, which were built on it.
+    """
+    prev = table.read_one(None if year == first else year - 1)
+    table.unpublish_after(year)
     snap = cumulative.cumulative_step(prev, films, year, SPEC, FILM)
     return table.write(snap, year, **SNAPSHOT_GUARDS).withColumn("current_year", F.lit(year))
 
@@ -142,9 +146,11 @@ def actors_scd_classify(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd2_classify(prev, snap, LAST_YEAR, HISTORY)
 
 
-def history_load_year(table: PartitionedTable, snapshot: DataFrame, year: int) -> DataFrame:
-    """Write history as of ``year`` from the stored history as of ``year - 1``."""
-    prev = table.read_one(year - 1)
+def history_load_year(table: PartitionedTable, snapshot: DataFrame, year: int, first: int = FIRST_YEAR) -> DataFrame:
+    """Write history as of ``year`` from the stored history as of ``year - 1``; a rerun
+    withdraws the later ones."""
+    prev = table.read_one(None if year == first else year - 1)
+    table.unpublish_after(year)
     hist = scd.scd2_incremental(prev, snapshot, year, HISTORY)
     return table.write(hist, year)
 
@@ -216,8 +222,8 @@ def yearly_load(spark: SparkSession, films: DataFrame, path: str, first: int = F
     staged = f"{path}/staged_films"
     films.filter(F.col("year").between(start, last)).write.mode("overwrite").partitionBy("year").parquet(staged)
     for year in range(start, last + 1):
-        snap = cumulative_load_year(year_facts(spark, staged, year), actors, year)
-        history_load_year(history, snap.select("actorid", "current_year", "quality_class", "is_active"), year)
+        snap = cumulative_load_year(year_facts(spark, staged, year), actors, year, first)
+        history_load_year(history, snap.select("actorid", "current_year", "quality_class", "is_active"), year, first)
     return history.read([last]).select(*ACTORS_HISTORY_SCD.fieldNames())
 
 

@@ -73,7 +73,7 @@ def maps_lookup(spark: SparkSession, root: str) -> DataFrame:
 def matches_without_map(spark: SparkSession, root: str) -> DataFrame:
     """Matches whose mapid is NULL or unknown to maps (a NULL key never matches)."""
     m = table(spark, root, "match_records").select("match_id", "mapid")
-    known = joins.maybe_broadcast(maps_lookup(spark, root).select("mapid"))
+    known = joins.fixed(maps_lookup(spark, root).select("mapid"))
     return m.join(known, "mapid", "left_anti").select("match_id", "mapid")
 
 
@@ -102,7 +102,7 @@ def medal_awards_enriched(spark: SparkSession, root: str) -> DataFrame:
 def medals_maps_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Medals paired with maps of the same name (an explicit broadcast of maps)."""
     medals = table(spark, root, "medals").alias("md")
-    maps = joins.maybe_broadcast(maps_lookup(spark, root)).alias("mp")
+    maps = joins.fixed(maps_lookup(spark, root)).alias("mp")
     return medals.join(maps, F.col("md.name") == F.col("mp.name"), "inner").select(
         "md.medal_id", "md.classification", "md.name", "mp.mapid", F.col("mp.description").alias("map_description"))
 
@@ -151,7 +151,7 @@ def most_played_map(spark: SparkSession, root: str) -> DataFrame:
 def killing_spree_awards(awards: DataFrame, medals: DataFrame, name: str = KILLING_SPREE) -> DataFrame:
     """Distinct award rows of the medal named ``name``; the filter runs before the dedup."""
     ids = medals.filter(F.col("name") == name).select("medal_id").distinct()
-    return awards.join(joins.maybe_broadcast(ids), "medal_id", "left_semi").distinct()
+    return awards.join(joins.fixed(ids), "medal_id", "left_semi").distinct()
 
 
 def sprees_by_map(awards: DataFrame, matches: DataFrame, maps: DataFrame, weight: str | None = None) -> DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.functions.dates import datelist_bitmask, datelist_int, in_days
+from dimfold.functions.dates import datelist_bitmask, datelist_int, in_days, midnight
 from dimfold.operators import activity, checks, joins, merge
 from dimfold.session import run_folder
 from dimfold.sources.store import PartitionedTable, list_children, versioned
-from dimfold.sources.tables import (BROWSER_DATES, HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED,
+from dimfold.sources.tables import (HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED,
                                     USER_DEVICES_CUMULATED, read_input)
 
 JANUARY = ("2023-01-01", "2023-01-31")
@@ -68,10 +68,6 @@ def days(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def day_version(d: dt.date) -> int:
-    return d.year * 10000 + d.month * 100 + d.day
-
-
 def event_span(events: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last calendar date of ``event_time`` (one small aggregate)."""
     r = events.agg(F.min(F.to_date("event_time")).alias("a"), F.max(F.to_date("event_time")).alias("b")).first()
@@ -214,14 +210,18 @@ def load_device_day(day_rows: DataFrame, table: PartitionedTable, day: dt.date)
     lists = day_rows.groupBy(*BROWSER_KEYS).agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
     batch = activity.date_maps(lists, DEVICE_KEYS, "browser_type", "dates", "device_activity_datelist")
     merged = with_datelist_int(activity.merge_maps(prev, batch, DEVICE_KEYS, "device_activity_datelist"))
-    return table.write(merged, day_version(day))
+    return table.write(merged, table.next(), note=day.isoformat())
 
 
 def daily_loads(table: PartitionedTable, day_list: list[dt.date], load) -> None:
-    """Run ``load(day)`` for each day not yet published, in order; a restart resumes."""
-    done = set(table.published())
+    """Run ``load(day)`` for each day not yet loaded; a restart resumes.
+
+    Versions count loads and carry the loaded day as their note, so days may come in any
+    order and a corrected day may be loaded again.
+    """
+    done = set(table.notes().values())
     for d in day_list:
-        if day_version(d) not in done:
+        if d.isoformat() not in done:
             load(d)
 
 
@@ -287,11 +287,11 @@ def upsert_hosts(table: PartitionedTable, batch_events: DataFrame, version: int)
     return upsert_host_lists(table, host_lists(batch_events), version)
 
 
-def upsert_host_lists(table: PartitionedTable, lists: DataFrame, version: int) -> DataFrame:
+def upsert_host_lists(table: PartitionedTable, lists: DataFrame, version: int, note: str = "") -> DataFrame:
     """Unite (host, host_activity_datelist) rows with the latest stored lists."""
     prev = table.read_one(table.latest())
     merged = activity.merge_lists(prev, lists, ["host"], "host_activity_datelist")
-    return table.write(merged, version)
+    return table.write(merged, version, note=note)
 
 
 HOST_DAY = T.StructType([T.StructField("host", T.StringType())])
@@ -300,7 +300,7 @@ HOST_DAY = T.StructType([T.StructField("host", T.StringType())])
 def hosts_cumulated_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Lists before February 2023 upserted with the hits from 2023-01-25 on."""
     events = web_events(spark, root)
-    cut, start = F.lit(dt.datetime(2023, 2, 1)).cast("timestamp_ntz"), F.lit(dt.datetime(2023, 1, 25)).cast("timestamp_ntz")
+    cut, start = midnight("2023-02-01"), midnight("2023-01-25")
     table = host_store(spark, run_folder(spark, "hosts_cumulated_incremental"))
     table.write(host_lists(events.filter(F.col("event_time") < cut)), 1)
     return upsert_hosts(table, events.filter(F.col("event_time") >= start), 2)
@@ -317,7 +317,7 @@ def hosts_cumulated_daily_load(spark: SparkSession, root: str) -> DataFrame:
     def load(d: dt.date) -> DataFrame:
         rows = staged_day(spark, stage, HOST_DAY, d)
         lists = rows.groupBy("host").agg(F.array_sort(F.collect_set("activity_date")).alias("host_activity_datelist"))
-        return upsert_host_lists(table, lists, day_version(d))
+        return upsert_host_lists(table, lists, table.next(), d.isoformat())
     daily_loads(table, days(*event_span(events)), load)
     return table.read_one(table.latest())
 
@@ -386,8 +386,8 @@ class ReducedStore:
         return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in list_children(self.spark, self.path)
                       if n.startswith("month="))
 
-    def loaded_days(self) -> set[int]:
-        return {v for m in self.months() for v in self.month(m).published()}
+    def loaded_days(self) -> set[str]:
+        return {day for m in self.months() for day in self.month(m).notes().values()}
 
     def read(self) -> DataFrame:
         parts = []
@@ -402,20 +402,20 @@ class ReducedStore:
             out = out.unionByName(p)
         return out.select(*HOST_ACTIVITY_REDUCED.fieldNames())
 
-    def load_day(self, events: DataFrame, day: dt.date, version: int, add: bool = False) -> DataFrame:
+    def load_day(self, events: DataFrame, day: dt.date, add: bool = False) -> DataFrame:
         """Fold one day's metrics, computed from ``events``, into its month."""
-        return self.load_day_metrics(daily(events.filter(in_days(F.col("event_time"), day, day))), day, version, add)
+        return self.load_day_metrics(daily(events.filter(in_days(F.col("event_time"), day, day))), day, add)
 
-    def load_day_metrics(self, day_metrics: DataFrame, day: dt.date, version: int, add: bool = False) -> DataFrame:
-        """Fold one day's (host, activity_date, hits, visitors) rows into its month; the
-        result is the month's ``version``."""
+    def load_day_metrics(self, day_metrics: DataFrame, day: dt.date, add: bool = False) -> DataFrame:
+        """Fold one day's (host, activity_date, hits, visitors) rows into its month,
+        as the month's next version."""
         m = day.replace(day=1)
         t = self.month(m)
         prev = t.read_one(t.latest()).withColumn("month", F.lit(m))
         todays = (day_metrics.withColumn("month", F.trunc("activity_date", "month"))
                   .withColumn("day", F.dayofmonth("activity_date")).drop("activity_date"))
         nxt = activity.set_day_slots(prev, todays, ["host"], REDUCED_METRICS, add)
-        return t.write(nxt, version)
+        return t.write(nxt, t.next(), note=day.isoformat())
 
 
 def host_activity_reduced_daily_load(spark: SparkSession, root: str) -> DataFrame:
@@ -426,8 +426,8 @@ def host_activity_reduced_daily_load(spark: SparkSession, root: str) -> DataFram
     store = ReducedStore(spark, folder)
     done = store.loaded_days()
     for d in days(*event_span(events)):
-        if day_version(d) not in done:
-            store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d, day_version(d))
+        if d.isoformat() not in done:
+            store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d)
     return store.read()
 
 
@@ -438,9 +438,8 @@ def host_activity_reduced_additive(spark: SparkSession, root: str, replay: str =
     stage = stage_by_day(daily(events), f"{folder}/staged_days")
     store = ReducedStore(spark, folder)
     seq = days(*event_span(events)) + [dt.date.fromisoformat(replay)]
-    for i, d in enumerate(seq, start=1):
-        # Versions count loads, not days, since a replayed day is a load of its own.
-        store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d, i, add=True)
+    for d in seq:
+        store.load_day_metrics(staged_day(spark, stage, DAY_METRICS, d), d, add=True)
     return store.read()
 
 

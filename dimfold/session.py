@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,18 +13,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write between steps.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which must be
-    visible to every executor; without it a cluster job stops rather than write to one
-    machine's disk. In a local session without the setting, a fresh local folder is
-    created and registered so that ``DataFrame.checkpoint`` works too.
+    It is the folder named by ``spark.checkpoint.dir``, set when the session is built. On a
+    cluster it must be visible to every executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="dimfold-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share; set it when building the session")
     return root.rstrip("/")
 
 

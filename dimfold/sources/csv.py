@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import csv as pycsv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for a quoted empty string while reading, which an unquoted empty field (NULL) is not.
+QUOTED_EMPTY = "\u0001"
 OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
-    "nullValue": "", "emptyValue": "", "mode": "FAILFAST",
+    "nullValue": "", "emptyValue": QUOTED_EMPTY, "mode": "FAILFAST",
+    # Check the header of every file.
+    "enforceSchema": "false", "columnPruning": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
@@ -41,7 +45,15 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     reader = spark.read.schema(schema)
     for k, v in OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in texts})
+
+
+def parsed_rows(df: DataFrame) -> Column:
+    """Count of rows that needs every column, so that a value of the wrong type is found."""
+    value = F.xxhash64(*df.columns)
+    return F.count_if(value >= 0) + F.count_if(value < 0)
 
 
 def ingest_report(spark: SparkSession, paths: dict[str, str], schemas: dict[str, T.StructType]) -> DataFrame:
@@ -49,7 +61,7 @@ def ingest_report(spark: SparkSession, paths: dict[str, str], schemas: dict[str,
     parts = []
     for name, path in paths.items():
         df = read_checked(spark, path, schemas[name])
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(df.agg(parsed_rows(df).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).cast("int").alias("columns")))
     out = parts[0]
     for p in parts[1:]:

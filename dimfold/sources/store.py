@@ -106,6 +106,27 @@ class PartitionedTable:
             return int(text)
         return text
 
+    def notes(self) -> dict:
+        """The note each published partition was written with."""
+        fs, _ = _fs(self.spark, self.path)
+        read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        found = {}
+        for v in self.published():
+            stream = fs.open(_fs(self.spark, f"{self._ppath(v)}/{MARKER}")[1])
+            found[v] = read(stream, "UTF-8")
+            stream.close()
+        return found
+
+    def next(self) -> int:
+        """The number after the highest published one, from 1."""
+        return (self.latest() or 0) + 1
+
+    def unpublish_after(self, value) -> None:
+        """Withdraw the partitions that were built on ``value`` or on a later one."""
+        for v in self.published():
+            if v > value:
+                remove_marker(self.spark, f"{self._ppath(v)}/{MARKER}")
+
     def published(self) -> list:
         """Values of the published partitions, ascending (one listing call)."""
         fs, p = _fs(self.spark, f"{self.path}/{self.column}=*/{MARKER}")
@@ -131,14 +152,20 @@ class PartitionedTable:
         return df if with_column else df.drop(self.column)
 
     def read_one(self, value) -> DataFrame:
-        """One published partition without the partition column; empty when absent."""
-        if value is None or not exists(self.spark, f"{self._ppath(value)}/{MARKER}"):
+        """One published partition without the partition column.
+
+        None stands for the state before the first partition and is empty. A partition that
+        is not published is an error, since a load on top of it would lose all older rows.
+        """
+        if value is None:
             return self.spark.createDataFrame([], self.schema)
+        if not exists(self.spark, f"{self._ppath(value)}/{MARKER}"):
+            raise LookupError(f"{self._ppath(value)} is not published")
         return self.spark.read.schema(self.schema).parquet(self._ppath(value))
 
     def write(self, df: DataFrame, value, checks: Iterable[Check] = (), unique: list[str] | None = None,
-              domains: dict[str, list[str]] | None = None) -> DataFrame:
-        """Write ``df`` as partition ``value``, check it, publish it and return it.
+              domains: dict[str, list[str]] | None = None, note: str = "") -> DataFrame:
+        """Write ``df`` as partition ``value``, check it, publish it with ``note`` and return it.
 
         ``unique`` and ``domains`` are asserted inside the write job (see ``guarded``);
         ``checks`` run afterwards on the written files, so they see exactly what readers
@@ -151,7 +178,7 @@ class PartitionedTable:
         written = self.spark.read.schema(self.schema).parquet(target)
         for check in checks:
             check(written)
-        write_marker(self.spark, f"{target}/{MARKER}")
+        write_marker(self.spark, f"{target}/{MARKER}", note)
         return written
 
     def write_many(self, df: DataFrame, values: list, checks: Iterable[Check] = (), unique: list[str] | None = None,

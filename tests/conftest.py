@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 TABLES = ["actor_films", "game_details", "web_events", "devices", "match_records", "match_details",
@@ -21,9 +22,11 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.memory", "8g"))
+    # Defaults of the installation come first; they are known once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().set("spark.driver.memory", "8g"))
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

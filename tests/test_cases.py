@@ -119,7 +119,7 @@ def test_daily_reduced_load_is_rerunnable(spark, tmp_path):
     ev = events(spark, WEB_ROWS)
     store = web.ReducedStore(spark, str(tmp_path / "r"))
     for d in [dt.date(2023, 1, 1), dt.date(2023, 1, 3), dt.date(2023, 1, 3), dt.date(2023, 1, 31), dt.date(2023, 2, 28)]:
-        store.load_day(ev, d, web.day_version(d))
+        store.load_day(ev, d)
     got = sorted((r.month, r.host, tuple(r.hit_array), tuple(r.unique_visitors_array)) for r in store.read().collect())
     want = sorted((r.month, r.host, tuple(r.hit_array), tuple(r.unique_visitors_array)) for r in web.reduced(ev).collect())
     assert got == want

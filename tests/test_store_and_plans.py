@@ -37,7 +37,7 @@ def test_daily_loads_resume_at_first_missing_day(spark, tmp_path):
 
     def load(d):
         calls.append(d)
-        t.write(spark.createDataFrame([(str(d), "x")], SCHEMA), web.day_version(d))
+        t.write(spark.createDataFrame([(str(d), "x")], SCHEMA), t.next(), note=d.isoformat())
     web.daily_loads(t, days[:2], load)
     web.daily_loads(t, days, load)
     assert calls == days
@@ -57,7 +57,9 @@ def test_bucketed_fanout_join_has_no_exchange(spark):
 def test_lookups_broadcast_checked_dimensions(spark):
     df = matches.medals_maps_by_name(spark, data_dir("sf0.001"))
     assert "BroadcastHashJoin" in plan_text(df)
-    assert joins.small_enough(spark.range(10), 10) and not joins.small_enough(spark.range(11), 10)
+    assert "BroadcastHashJoin" in plan_text(spark.range(10).join(joins.fixed(spark.range(10)), "id"))
+    with pytest.raises(ValueError):
+        joins.fixed(spark.range(10), max_bytes=8)
 
 
 @pytest.mark.parametrize("fn", [actors.actors_scd_backfill, web.host_activity_reduced, web.device_activity_map,
