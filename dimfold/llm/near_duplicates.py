@@ -12,7 +12,8 @@ reaches a threshold. No link is missed, and no text is compared with all others:
    overlap from above; pairs that could still link are decided on the full sorted arrays.
 4. In tiles whose sets are not yet connected, bit counts find the sets that could link with
    another group of the tile; the arrays of that group's sets then decide. Both comparisons
-   run in blocks of bounded size.
+   run in blocks of bounded size. Tiles of the same sets, as a shared passage makes them,
+   are compared once.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ WIDELY_SHARED = 2000
 # Sets compared with each other in one block of a tile.
 BLOCK = 2048
 MAX_BITS = 1 << 15
+# Bitmap words that one comparison of a block's sets unfolds at a time.
+CELLS = 1 << 20
+# Bits of the filter by which single texts are picked from all: 4 MiB for any input.
+FILTER_BITS = 1 << 25
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -115,11 +120,13 @@ def _prefixes(words: int, percent: int, shared: np.ndarray):
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by n-gram: each further set of a tile with the tile's first set.
+    """From rows sorted by n-gram: each set of a tile with the tile's first set.
 
-    Only the first set of the current tile is held, so a tile may have any size.
+    An n-gram of one set makes no tile; repeated sets count once. Only the first set of the
+    current tile is held, so a tile may have any size.
     """
-    last = pivot = pivot_n = None
+    last = node_before = pivot = pivot_n = None
+    opened = False
     for batch in batches:
         gram, node, n = (batch.column(i).to_numpy() for i in range(3))
         if not len(gram):
@@ -127,9 +134,15 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.r_[gram[0] != last, gram[1:] != gram[:-1]]
         at = np.maximum.accumulate(np.where(new, np.arange(len(gram)), -1))
         first, first_n = (np.where(at < 0, old if old is not None else 0, own[at]) for old, own in ((pivot, node), (pivot_n, n)))
-        keep = first != node
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (gram, first, first_n, node, n)], names=["gram", "a", "na", "b", "nb"])
-        last, pivot, pivot_n = gram[-1], first[-1], first_n[-1]
+        further = np.flatnonzero((first != node) & (new | np.r_[node[0] != node_before, node[1:] != node[:-1]]))
+        # The first set itself is passed on as soon as its tile has a second one.
+        tiles, second = np.unique(at[further], return_index=True)
+        begun = further[second[(tiles >= 0) | (not opened)]]
+        rows = np.r_[further, begun]
+        own = np.r_[node[further], first[begun]], np.r_[n[further], first_n[begun]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram[rows], first[rows], first_n[rows], *own)], names=["gram", "a", "na", "b", "nb"])
+        opened = bool((at[further] == at[-1]).any()) or (at[-1] < 0 and opened)
+        last, node_before, pivot, pivot_n = gram[-1], node[-1], first[-1], first_n[-1]
 
 
 def _could_link(percent: int):
@@ -175,34 +188,63 @@ def _pieces(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tupl
                 last = own[low]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[list[list]]:
+    """The columns of one whole block after the other, from rows sorted by block."""
+    last, held = None, [[] for _ in columns]
+    for batch in batches:
+        own = np.stack([batch.column(c).to_numpy() for c in keys], 1)
+        rows = [batch.column(c).to_pylist() for c in columns]
+        for low, high in zip(cuts := [0, *(np.flatnonzero((own[1:] != own[:-1]).any(1)) + 1), len(own)], cuts[1:]):
+            if high > low:
+                if last is not None and (own[low] != last).any():
+                    yield held
+                    held = [[] for _ in columns]
+                held = [h + r[low:high] for h, r in zip(held, rows, strict=True)]
+                last = own[low]
+    if last is not None:
+        yield held
+
+
+def _by_width(rows: Iterator[tuple]) -> dict[int, tuple[np.ndarray, ...]]:
+    """(doc, n, group, bitmap) rows as arrays, by the bitmap's width in 64-bit words."""
+    tables: dict[int, list] = {}
+    for doc, n, group, bits in rows:
+        tables.setdefault(len(bits) // 8, []).append((doc, n, group, np.frombuffer(bits, U64)))
+    return {w: tuple(np.array(x) for x in zip(*held, strict=True)) for w, held in tables.items()}
+
+
 def _promising(percent: int):
-    """By bit counts: which sets could link with a member of which other group of their tile."""
+    """By bit counts: which sets could link with a member of which other group of their tile.
+
+    Of two groups, the one of larger label asks; a link is found from either side.
+    """
+
+    def pairs(left: tuple, right: tuple) -> Iterator[tuple[int, int]]:
+        (docs, n, groups, p), (others, m, other_groups, q) = left, right
+        width = min(p.shape[1], q.shape[1])
+        p, q = (np.bitwise_or.reduce(x.reshape(len(x), -1, width), axis=1) for x in (p, q))
+        step = max(1, CELLS // q.size)
+        for k in range(0, len(p), step):
+            own, size, group = p[k:k + step, None], n[k:k + step, None], groups[k:k + step, None]
+            most = np.minimum(size - np.bitwise_count(own & ~q).sum(2, dtype=np.int64), m - np.bitwise_count(q & ~own).sum(2, dtype=np.int64))
+            fits = most >= _least_overlap(size, m, percent)
+            x, y = np.nonzero(fits & (group > other_groups))
+            yield from zip(docs[k + x].tolist(), other_groups[y].tolist(), strict=True)
+            x, y = np.nonzero(fits & (group < other_groups))
+            yield from zip(others[y].tolist(), groups[k + x].tolist(), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, list] = {}
-        for new, waiting, visiting in _pieces(batches, ["gram", "i", "j"]):
-            if new:
-                tables = {}
-            for n, group, bits in zip(*(waiting.column(c).to_pylist() for c in ("n", "component", "bits")), strict=True):
-                tables.setdefault(len(bits), []).append((n, group, np.frombuffer(bits, U64)))
-            found = set()
-            stacked = {w: tuple(np.array(x) for x in zip(*rows, strict=True)) for w, rows in tables.items()} if len(visiting) else {}
-            for doc, n, group, bits in zip(*(visiting.column(c).to_pylist() for c in ("doc", "n", "component", "bits")), strict=True):
-                # Sets that can link differ by at most one width; the wider one is folded.
-                for w in (len(bits) // 2, len(bits), len(bits) * 2):
-                    if w in stacked:
-                        sizes, groups, table = stacked[w]
-                        narrow = min(w, len(bits))
-                        own = _folded(bits, narrow)
-                        if w > narrow:
-                            table = table[:, :len(own)] | table[:, len(own):]
-                        most = np.minimum(n - np.bitwise_count(own & ~table).sum(1, dtype=np.int64), sizes - np.bitwise_count(table & ~own).sum(1, dtype=np.int64))
-                        found |= {(doc, int(g)) for g in groups[(most >= _least_overlap(n, sizes, percent)) & (groups != group)]}
+        for own, *columns in _blocks(batches, ["gram", "i", "j"], ["own", "doc", "n", "component", "bits"]):
+            rows, cut = list(zip(*columns, strict=True)), own.index(own[-1])
+            right = _by_width(rows[cut:])
+            left = _by_width(rows[:cut]) if cut else right
+            # Sets that can link differ by at most one width; the wider one is folded.
+            found = {pair for w, table in left.items() for v in (w // 2, w, 2 * w) if v in right for pair in pairs(table, right[v])}
             if found:
                 docs, groups = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(groups, pa.int64())], names=["doc", "component"])
 
-    return run
+    return run, "doc long, component long"
 
 
 def _joining(percent: int):
@@ -253,28 +295,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A few pivots per group of copies: the order within a tile depends little on the tile.
     tiles = stored(
         texts.select("text").mapInArrow(run, schema).repartition("gram")
-        .sortWithinPartitions("gram", F.xxhash64("node", F.pmod("gram", F.lit(3))))
+        .sortWithinPartitions("gram", F.xxhash64("node", F.pmod("gram", F.lit(3))), "node")
         .mapInArrow(_stars, "gram long, a long, na long, b long, nb long"), "tiles")
 
     nodes = stored(sized.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("bits")), "sets")
 
     def arrays_of(wanted: DataFrame) -> DataFrame:
-        """The sorted hashes of the texts in ``wanted(doc)``."""
+        """The sorted hashes of the texts in ``wanted(doc)``, and of the few others that pass a filter.
+
+        The filter of fixed size spares the other texts the shuffle; the more it is asked
+        for, the more texts pass, up to all.
+        """
+        bit = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+        filled = (wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas())
+        known = np.zeros(FILTER_BITS // 64, U64)
+        known[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(U64)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for _, s in _sets(batch.column(1), words)], pa.binary())], names=["doc", "grams"])
+                at = batch.column(2).to_numpy()
+                batch = batch.filter(pa.array((known[at >> 6] >> (at & 63).astype(U64)) & U64(1) == 1))
+                if len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for _, s in _sets(batch.column(1), words)], pa.binary())], names=["doc", "grams"])
 
-        return stored(texts.join(wanted.distinct(), "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(run, "doc long, grams binary"), "arrays")
+        return texts.select("doc", "text", bit.alias("bit")).mapInArrow(run, "doc long, grams binary")
 
     fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    stars = tiles.filter(fits).select("a", "na", "b", "nb").distinct()
+    stars = tiles.filter(fits & (F.col("a") != F.col("b"))).select("a", "na", "b", "nb").distinct()
     pairs = stored(
         stars.join(nodes.select(F.col("node").alias("a"), F.col("doc").alias("doc_a"), F.col("bits").alias("bits_a")), "a")
         .join(nodes.select(F.col("node").alias("b"), F.col("doc").alias("doc_b"), F.col("bits").alias("bits_b")), "b")
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "na", "nb", "bits_a", "bits_b")
         .mapInArrow(_could_link(percent), "a long, b long").distinct(), "candidates")
-    arrays = arrays_of(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+    arrays = stored(arrays_of(pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))), "arrays").dropDuplicates(["doc"])
     links = stored(pairs.join(arrays.select(F.col("doc").alias("a"), F.col("grams").alias("set_a")), "a")
                    .join(arrays.select(F.col("doc").alias("b"), F.col("grams").alias("set_b")), "b")
                    .mapInArrow(_linked(percent), "a long, b long"), "links")
@@ -283,24 +337,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Tiles of three sets and more whose sets are not all in one group yet.
     grouped = nodes.join(groups, nodes["doc"] == groups["node"], "left").select(
         nodes["node"], "doc", "n", "bits", F.coalesce("component", "doc").alias("component"))
-    members = tiles.select("gram", F.col("a").alias("node")).union(tiles.select("gram", F.col("b").alias("node"))).distinct()
-    members = members.join(grouped.select("node", "component"), "node")
+    members = tiles.select("gram", F.col("b").alias("node")).join(grouped.select("node", "doc", "component"), "node")
     largest = F.max(F.struct("sets", "component"))
-    open_tiles = (members.groupBy("gram", "component").agg(F.count("*").alias("sets"))
-                  .groupBy("gram").agg(F.sum("sets").alias("sets"), F.count("*").alias("groups"), largest.alias("largest"))
+    # Two digests tell tiles of the same sets.
+    digests = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"digest_{k}") for k in (0, 1)]
+    open_tiles = (members.groupBy("gram", "component").agg(F.count("*").alias("sets"), *digests)
+                  .groupBy("gram").agg(F.sum("sets").alias("sets"), F.count("*").alias("groups"), largest.alias("largest"),
+                                       *(F.bit_xor(f"digest_{k}").alias(f"digest_{k}") for k in (0, 1)))
                   .filter("sets > 2 AND groups > 1")
+                  .groupBy("digest_0", "digest_1", "sets").agg(F.min("gram").alias("gram"), F.first("largest").alias("largest"))
                   .select("gram", F.when(F.col("largest.sets") > 2, F.col("largest.component")).alias("main"),
                           (F.col("sets") - F.when(F.col("largest.sets") > 2, F.col("largest.sets")).otherwise(0)).alias("others")))
     # Sets outside a tile's large group are held against that group without more ado, and
     # by bit counts against each other; the large group itself is not sent along.
     blocks = F.ceil(F.col("others") / BLOCK).cast("int")
-    outside = stored(members.join(open_tiles, "gram").filter("main IS NULL OR component <> main").join(grouped.select("node", "doc"), "node")
-                     .withColumns({"own": F.pmod(F.xxhash64("node"), blocks).cast("int"), "every": F.sequence(F.lit(0), blocks - 1)}), "open_tiles")
-    waiting = outside.select("gram", "node", F.lit(False).alias("probe"), F.col("own").alias("j"), F.explode("every").alias("i"))
-    visiting = outside.select("gram", "node", F.lit(True).alias("probe"), F.explode("every").alias("j"), F.col("own").alias("i"))
+    outside = stored(members.join(open_tiles, "gram").filter("main IS NULL OR component <> main")
+                     .select("gram", "node", "doc", "main", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks")), "open_tiles")
+    meeting = outside.select("gram", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    run, schema = _promising(percent)
     asked = stored(
-        waiting.union(visiting).join(grouped, "node").select("gram", "i", "j", "probe", "doc", "n", "component", "bits")
-        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "probe").mapInArrow(_promising(percent), "doc long, component long")
+        meeting.join(grouped, "node").select("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc", "n", "component", "bits")
+        .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "own").mapInArrow(run, schema)
         .union(outside.filter("main IS NOT NULL").select("doc", "main")).distinct(), "promising")
 
     # Each such set is held against all sets of the other group, again in blocks.
@@ -309,7 +366,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     waiting = grouped.select("doc", "component").join(sized_groups, "component").select("component", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("j"), F.lit(False).alias("probe"), "doc")
     visiting = asked.join(sized_groups, "component").select("component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"), F.lit(True).alias("probe"), "doc")
     placed = stored(waiting.union(visiting), "open_groups")
-    more = stored(placed.join(arrays_of(placed.select("doc")), "doc").select("component", "j", "probe", "doc", "grams")
+    more = stored(placed.join(arrays_of(placed.select("doc")).dropDuplicates(["doc"]), "doc").select("component", "j", "probe", "doc", "grams")
                   .repartition("component", "j").sortWithinPartitions("component", "j", "probe").mapInArrow(_joining(percent), "a long, b long"), "links")
 
     groups = connected_components(links.union(more))
