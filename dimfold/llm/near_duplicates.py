@@ -337,7 +337,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Tiles of three sets and more whose sets are not all in one group yet.
     grouped = nodes.join(groups, nodes["doc"] == groups["node"], "left").select(
         nodes["node"], "doc", "n", "bits", F.coalesce("component", "doc").alias("component"))
-    members = tiles.select("gram", F.col("b").alias("node")).join(grouped.select("node", "doc", "component"), "node")
+    # The filter lets both uses of this table share one shuffle.
+    members = tiles.select("gram", F.col("b").alias("node")).filter("gram IS NOT NULL").join(grouped.select("node", "doc", "n", "component"), "node")
     largest = F.max(F.struct("sets", "component"))
     # Two digests tell tiles of the same sets.
     digests = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"digest_{k}") for k in (0, 1)]
@@ -348,17 +349,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .groupBy("digest_0", "digest_1", "sets").agg(F.min("gram").alias("gram"), F.first("largest").alias("largest"))
                   .select("gram", F.when(F.col("largest.sets") > 2, F.col("largest.component")).alias("main"),
                           (F.col("sets") - F.when(F.col("largest.sets") > 2, F.col("largest.sets")).otherwise(0)).alias("others")))
-    # Sets outside a tile's large group are held against that group without more ado, and
-    # by bit counts against each other; the large group itself is not sent along.
+    # Sets outside a tile's large group are held against that group if their size allows a
+    # link, and by bit counts against each other; the large group itself is not sent along.
     blocks = F.ceil(F.col("others") / BLOCK).cast("int")
     outside = stored(members.join(open_tiles, "gram").filter("main IS NULL OR component <> main")
-                     .select("gram", "node", "doc", "main", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks")), "open_tiles")
+                     .select("gram", "node", "doc", "n", "main", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), blocks.alias("blocks")), "open_tiles")
     meeting = outside.select("gram", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    sizes = grouped.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    near_main = (outside.filter("main IS NOT NULL").select("doc", "n", F.col("main").alias("component")).distinct().join(sizes, "component")
+                 .filter((100 * F.col("n") >= percent * F.col("least")) & (percent * F.col("n") <= 100 * F.col("most"))).select("doc", "component"))
     run, schema = _promising(percent)
     asked = stored(
         meeting.join(grouped, "node").select("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc", "n", "component", "bits")
         .repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "own").mapInArrow(run, schema)
-        .union(outside.filter("main IS NOT NULL").select("doc", "main")).distinct(), "promising")
+        .union(near_main).distinct(), "promising")
 
     # Each such set is held against all sets of the other group, again in blocks.
     parts = F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")
