@@ -23,8 +23,3 @@ def quality_class(total: Column, n: Column, bands: list[tuple[str, int | None]]
         cond = F.lit(True) if bound is None else total > F.lit(bound) * n
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.when(n > 0, expr)
-
-
-def in_domain(value: Column, labels: list[str] = QUALITY_LABELS) -> Column:
-    """True when ``value`` is one of ``labels`` (exact match), False otherwise, NULL for NULL."""
-    return value.isin(*labels)

@@ -1,8 +1,7 @@
 """Constraint checks for tables that Parquet cannot enforce.
 
 Parquet accepts any rows, so primary keys, NOT NULL and label domains are queries
-that find the violations. Each query runs in one pass with partial aggregation, and
-``require_*`` turns a non-empty result into an error before a version is published.
+that find the violations. Each query runs in one pass with partial aggregation.
 """
 
 from __future__ import annotations
@@ -33,11 +32,6 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter((F.col("rows") > 1) | any_null))
 
 
-def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values on more than one row, with their row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: the table's row count and that column's NULL count, in one scan."""
     columns = columns or df.columns
@@ -52,48 +46,3 @@ def domain_profile(df: DataFrame, column: str, labels: list[str]) -> DataFrame:
     """Rows per distinct value of ``column`` and whether it lies in ``labels``."""
     return (df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("in_domain", F.col(column).isin(*labels)))
-
-
-def require(keys: list[str] | None = None, domains: dict[str, list[str]] | None = None):
-    """One-job check that ``keys`` is unique and non-NULL and every ``domains`` column
-    holds only its labels (or NULL). Raises ``ConstraintError`` on the first violation."""
-    domains = domains or {}
-
-    def check(df: DataFrame) -> None:
-        bad = [(F.col(c).isNotNull() & ~F.col(c).isin(*labels)).cast("int") for c, labels in domains.items()]
-        flag = F.greatest(*bad, F.lit(0)) if bad else F.lit(0)
-        if keys:
-            nulls = F.lit(False)
-            for k in keys:
-                nulls = nulls | F.col(k).isNull()
-            found = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(flag).alias("bad"))
-                     .filter((F.col("n") > 1) | (F.col("bad") > 0) | nulls))
-        else:
-            found = df.filter(flag > 0)
-        if not found.isEmpty():
-            raise ConstraintError(f"key {keys} not unique or NULL, or values outside {domains}")
-    return check
-
-
-def require_unique(keys: list[str]):
-    def check(df: DataFrame) -> None:
-        if not key_violations(df.select(*keys), keys).isEmpty():
-            raise ConstraintError(f"key {keys} is not unique or holds NULLs")
-    return check
-
-
-def require_in_domain(column: str, labels: list[str]):
-    def check(df: DataFrame) -> None:
-        if not df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*labels)).isEmpty():
-            raise ConstraintError(f"{column} holds values outside {labels}")
-    return check
-
-
-def require_not_null(columns: list[str]):
-    def check(df: DataFrame) -> None:
-        cond = None
-        for c in columns:
-            cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-        if not df.filter(cond).isEmpty():
-            raise ConstraintError(f"NULL in {columns}")
-    return check

@@ -6,14 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct full row, NULL equal to NULL.
-
-    Planned as a partial aggregate before the shuffle, so replays collapse map-side.
-    """
-    return df.distinct()
-
-
 def keep_first(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
     """The row with the smallest ``order_by`` per ``keys`` (NULL keys group together).
 

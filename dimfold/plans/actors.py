@@ -95,7 +95,7 @@ def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     table = actors_table(spark, run_folder(spark, "actors_cumulative_backfill"))
     snaps = snapshots(actor_films(spark, root))
     written = table.write_many(snaps, list(range(FIRST_YEAR, LAST_YEAR + 1)), unique=["actorid", "current_year"],
-                               domains={"quality_class": QUALITY_LABELS}, cluster_by=["actorid"])
+                               domains={"quality_class": QUALITY_LABELS})
     return written.select(*ACTORS.fieldNames())
 
 

@@ -1,9 +1,9 @@
 """Bucketed Parquet tables registered in the session catalog.
 
 Tables bucketed alike on a join key are joined by sort-merge join without an
-exchange on either side. Each table is repartitioned on the key into as many
-partitions as buckets first, so every task holds exactly one bucket and writes one
-file per bucket instead of one per task and bucket.
+exchange on either side. Each table is first repartitioned on the key into a multiple
+of the bucket count. Buckets and partitions use the same hash, so every task holds rows
+of one bucket and writes one file, and large tables have more writers than buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write(df: DataFrame, name: str, path: str, key: str, buckets: int = 16) -> None:
     """Overwrite table ``name`` at ``path`` with ``df`` bucketed and sorted on ``key``."""
-    (df.repartition(buckets, key).write.format("parquet").mode("overwrite")
+    writers = buckets * max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    (df.repartition(writers, key).write.format("parquet").mode("overwrite")
      .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))
 
 

@@ -182,24 +182,19 @@ class PartitionedTable:
         return written
 
     def write_many(self, df: DataFrame, values: list, checks: Iterable[Check] = (), unique: list[str] | None = None,
-                   domains: dict[str, list[str]] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
+                   domains: dict[str, list[str]] | None = None) -> DataFrame:
         """Write the rows of several partitions in one job; ``df`` carries ``column``.
 
-        Used by backfills that compute many periods in one pass. Rows are hash-
-        partitioned on the period and a salt of ``cluster_by`` with ``n / periods``
-        values, so each task writes about one file: the file count stays near the task
-        count instead of tasks times periods, and a large period is still spread over
-        several tasks. No sampling pass is needed, unlike range partitioning, which
-        would compute the input twice. Then every partition is published.
+        Used by backfills that compute many periods in one pass. Rows are gathered by
+        period before the write, which keeps the number of files low; adaptive execution
+        splits large periods by their size in bytes over several tasks. Then every
+        partition is published.
         """
         for v in values:
             remove_marker(self.spark, f"{self._ppath(v)}/{MARKER}")
         cols = [f.name for f in self.schema.fields] + [self.column]
         out = guarded(df.filter(F.col(self.column).isin(values)).select(cols), unique, domains)
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = max(1, n // max(1, len(values)))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in cluster_by]), F.lit(spread)) if cluster_by else F.lit(0)
-        out = out.repartition(n, F.col(self.column), salt)
+        out = out.hint("rebalance", F.col(self.column))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.column).parquet(self.path))
         written = self.read_unpublished(values)

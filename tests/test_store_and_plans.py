@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import types as T
 
 from conftest import data_dir
-from dimfold.operators import joins
+from dimfold.operators import joins, merge
+from dimfold.operators.checks import ConstraintError
 from dimfold.plans import actors, matches, web
 from dimfold.session import conf
 from dimfold.sources.store import PartitionedTable, versioned
@@ -23,6 +24,15 @@ def test_guard_failure_publishes_nothing(spark, tmp_path):
     assert t.read_one(t.latest()).count() == 1
 
 
+def test_upsert_and_delete_by_key(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    batch = spark.createDataFrame([(2, "new"), (3, "d")], "k int, v string")
+    assert {tuple(r) for r in merge.upsert(stored, batch, ["k"]).collect()} == {(1, "a"), (2, "new"), (3, "d"), (None, "c")}
+    assert {tuple(r) for r in merge.delete_where_in(stored, batch, ["k"]).collect()} == {(1, "a"), (None, "c")}
+    with pytest.raises(ConstraintError):
+        merge.upsert(stored, batch.union(batch), ["k"], check_batch_keys=True)
+
+
 def test_rewrite_replaces_partition(spark, tmp_path):
     t = PartitionedTable(spark, str(tmp_path / "p"), SCHEMA, "year")
     t.write(spark.createDataFrame([("a", "x"), ("b", "x")], SCHEMA), 2020)
