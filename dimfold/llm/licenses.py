@@ -2,7 +2,8 @@
 
 Winnowed word fingerprints of the notices form a small inverted index. A text's
 fingerprints pick notices and the place where each would begin; a banded alignment of
-the words around that place then measures how much of the notice is there.
+the words around that place then measures how much of the notice is there. Notices too
+short for that are looked up whole at every word.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from dimfold.llm.decontamination import winnow
 from dimfold.llm.words import ALPHANUMERIC, hashed_words, sequences
 
-# Notices by SPDX identifier, in the wording in which they usually stand in files.
+# Notices by SPDX identifier (LicenseRef- where SPDX lists none), in the wording in which they usually stand in files.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
@@ -34,6 +35,7 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 GRAM, WINDOW = 3, 2
 BAND = 6
@@ -64,20 +66,32 @@ def license_spans(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
     Returns (id_col, license, coverage, first_word, last_word), positions counted from 0,
     one row per place and notice. Texts that are null or without a notice give no row. Words
     are compared as runs of letters and digits with A-Z lower-cased. A notice of fewer than
-    four words isn't searched. Other columns are ignored.
+    four words is found where all of them follow each other. Other columns are ignored.
     """
     known = [next(h for _, h, _ in hashed_words(pa.array([text.encode()], pa.binary()), ALPHANUMERIC)) for _, text in notices]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    # Notices without a fingerprint, as (number, hash of all words) by their count of words.
+    short: dict[int, list[tuple[int, np.uint64]]] = defaultdict(list)
     for number, words in enumerate(known):
+        if 0 < len(words) < GRAM + WINDOW - 1:
+            short[len(words)].append((number, sequences(words, len(words))[0]))
         grams = sequences(words, GRAM)
         for at in winnow(grams, WINDOW):
             index[int(grams[at])].append((number, int(at)))
     prints = np.array(sorted(index), np.uint64)
 
     def places(words: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
+        for size, notices_of_size in short.items():
+            runs = sequences(words, size)
+            for number, whole in notices_of_size:
+                end = 0
+                for begin in np.flatnonzero(runs == whole).tolist():
+                    if begin >= end:
+                        end = begin + size
+                        yield notices[number][0], 1.0, begin, end - 1
         grams = sequences(words, GRAM)
         at = winnow(grams, WINDOW)
-        if not len(at):
+        if not len(at) or not len(prints):
             return
         starts = defaultdict(set)
         for p in at[prints[np.minimum(np.searchsorted(prints, grams[at]), len(prints) - 1)] == grams[at]]:

@@ -162,6 +162,15 @@ def test_license_notices_with_small_changes(spark):
     assert got == [(0, "Apache-2.0", 30, 37), (1, "GPL-3.0", 0, 12)]
 
 
+def test_license_notices_of_few_words(spark):
+    said = ["All rights reserved.", "Some rights reserved", "x (c) ALL RIGHTS RESERVED. All rights reserved. " + "y " * 9, "all rights"]
+    name = "LicenseRef-All-Rights-Reserved"
+    got = sorted(tuple(r) for r in license_spans(documents(spark, said)).collect())
+    assert got == [(0, name, 1.0, 0, 2), (2, name, 1.0, 2, 4), (2, name, 1.0, 5, 7)]
+    own = license_spans(documents(spark, said), [("A", "some rights"), ("B", "")]).select("doc_id", "license", "first_word").collect()
+    assert [tuple(r) for r in own] == [(1, "A", 0)]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     kept = {(f, o): f"record {f} {o}" for f in range(3) for o in range(0, 40 << 20, 700_001)}
     copy = dict(kept) | {(0, 0): "changed", (2, 5): "added"}
