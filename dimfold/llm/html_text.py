@@ -29,21 +29,40 @@ ASIDES = frozenset("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*"
     r"|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Parts of names that tell how a page is laid out: these never name an aside ...
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]+\S*", re.I)
+# ... and these name either an aside or the wrapper of a page that has one.
+_REGION, _PLACE = r"(?:sidebars?|header|footer|nav\w*|menu|toolbar|banner)", r"(?:left|right|both|double|sticky|fixed|static|floating|transparent|open|opened|closed|collapsed|expanded|hidden|visible|active)"
+EITHER = re.compile(rf"(?:^|(?<=[\s_-]))(?:{_PLACE}[_-]+{_REGION}|{_REGION}[_-]+{_PLACE})(?=$|[\s_-])", re.I)
+# Containers of the page itself, whose names describe the page; so do those of an article outside any other.
+PAGE = frozenset("html body main".split())
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # A container stands for the page when it holds this share of the running text.
 MOST = 0.7
 
 
+def _named_aside(names: str) -> bool | None:
+    """Whether classes, id and role name an aside; None if they may also name a page's wrapper."""
+    names = LAYOUT.sub(" ", names)
+    if not ASIDE_WORDS.search(names):
+        return False
+    return True if ASIDE_WORDS.search(EITHER.sub(" ", names)) else None
+
+
 def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks outside asides in page order, each with the path of its containers."""
-    stack: list[tuple[str, str, bool]] = []
+    # Tag, label, whether it is or lies in an aside, and the containers from it upwards that may be one.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
     blocks: list[tuple[tuple[str, ...], str]] = []
+    doubts: list[tuple[int, ...]] = []
+    n_doubtful = 0
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text and not (stack and stack[-1][2]):
             blocks.append((tuple(s[1] for s in stack), text))
+            doubts.append(stack[-1][3] if stack else ())
         pieces.clear()
 
     for token in TOKEN.finditer(page):
@@ -57,13 +76,24 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 flush()
                 if tag in CONTAINERS and not token["close"]:
                     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(token["attributes"])} if token["attributes"] else {}
-                    aside = tag in ASIDES or bool(names) and bool(ASIDE_WORDS.search(" ".join(names.values())))
+                    of_page = tag in PAGE or tag == "article" and all(s[0] != "article" for s in stack)
+                    aside = tag in ASIDES or bool(names) and not of_page and _named_aside(" ".join(names.values()))
+                    doubtful = stack[-1][3] if stack else ()
+                    if aside is None:
+                        doubtful, n_doubtful = (*doubtful, n_doubtful), n_doubtful + 1
                     label = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "")).split())])
-                    stack.append((tag, label, aside or bool(stack) and stack[-1][2]))
+                    stack.append((tag, label, bool(aside) or bool(stack) and stack[-1][2], doubtful))
                 elif token["close"] and any(s[0] == tag for s in stack):
                     while stack.pop()[0] != tag:
                         pass
     flush()
+    if n_doubtful:
+        # The wrapper holds most of the text, an aside doesn't.
+        held = Counter()
+        for (_, text), inside in zip(blocks, doubts, strict=True):
+            held.update(dict.fromkeys(inside, len(text)))
+        least = MOST * sum(len(text) for _, text in blocks)
+        blocks = [block for block, inside in zip(blocks, doubts, strict=True) if all(held[i] >= least for i in inside)]
     return blocks
 
 

@@ -126,6 +126,18 @@ def test_page_text_follows_the_host(spark):
     assert got[10] == "" and got[11] == "plain"
 
 
+def test_layout_names_do_not_hide_the_page(spark):
+    body = '<h1>Title</h1><p>{}</p>'.format("long text " * 20)
+    side = '<div class="right-sidebar"><p>Aside</p></div><div class="sidebar"><p>Aside</p></div>'
+    pages = [f'<html class="no-sidebar"><body class="{name}"><main id="header"><article class="post category-social">{body}</article></main>{side}</body></html>'
+             for name in ("has-sidebar", "right-sidebar", "no-sidebar", "sticky-header", "menu")]
+    pages += [f'<body><div class="{name}"><div class="text">{body}</div>{side}</div></body>' for name in ("page has-sidebar", "right-sidebar", "layout-with-sidebar", "sticky-header")]
+    pages += [f'<body><article>{body}<article class="comment"><p>Me too</p></article></article></body>']
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Title\n\n" + " ".join(["long text"] * 20) for i in range(len(pages))}
+
+
 def test_escaping_is_reversible(spark):
     r = random.Random(1)
     parts = ["<", "[", "\\", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|end|>", "|>", "$1", "é", "\n"]
