@@ -1,6 +1,6 @@
 """Main text of web pages by a consensus of each host's pages.
 
-Every page votes for the container that holds most of its running text, named by its path
+Every page votes for the container that holds all of its article's text, named by its path
 of tags and classes without numbers. The path with most votes per host is then used to
 extract all of the host's pages, so that one odd page doesn't decide for itself.
 """
@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,16 @@ PAGE = frozenset("html body main".split())
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # A container stands for the page when it holds this share of the running text.
 MOST = 0.7
+# Text of so many characters outside links is running text; menus and labels are shorter or links.
+RUNNING = 25
+
+
+class Block(NamedTuple):
+    """A text with the path of its containers and its characters outside links; those of a main heading count as running text."""
+
+    path: tuple[str, ...]
+    text: str
+    said: int
 
 
 def _named_aside(names: str) -> bool | None:
@@ -49,31 +60,40 @@ def _named_aside(names: str) -> bool | None:
     return True if ASIDE_WORDS.search(EITHER.sub(" ", names)) else None
 
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks outside asides in page order, each with the path of its containers."""
+def _blocks(page: str) -> list[Block]:
+    """Text blocks outside asides in page order."""
     # Tag, label, whether it is or lies in an aside, and the containers from it upwards that may be one.
     stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[Block] = []
     doubts: list[tuple[int, ...]] = []
     n_doubtful = 0
     pieces: list[str] = []
+    linked, in_link, heading = 0, False, False
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(s[1] for s in stack), text))
+            said = max(0, len(text) - linked)
+            blocks.append(Block(tuple(s[1] for s in stack), text, max(said, RUNNING) if heading else said))
             doubts.append(stack[-1][3] if stack else ())
         pieces.clear()
+        linked = 0
 
     for token in TOKEN.finditer(page):
         if token["text"]:
             pieces.append(token["text"])
+            if in_link:
+                linked += len(token["text"])
         elif token["tag"]:
             tag = token["tag"].lower()
             if tag == "br":
                 pieces.append(" ")
+            elif tag == "a":
+                in_link = not token["close"] and "href" in token["attributes"].lower()
             elif tag not in INLINE:
                 flush()
+                heading = tag == "h1" and not token["close"]
                 if tag in CONTAINERS and not token["close"]:
                     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(token["attributes"])} if token["attributes"] else {}
                     of_page = tag in PAGE or tag == "article" and all(s[0] != "article" for s in stack)
@@ -90,23 +110,32 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     if n_doubtful:
         # The wrapper holds most of the text, an aside doesn't.
         held = Counter()
-        for (_, text), inside in zip(blocks, doubts, strict=True):
-            held.update(dict.fromkeys(inside, len(text)))
-        least = MOST * sum(len(text) for _, text in blocks)
+        for block, inside in zip(blocks, doubts, strict=True):
+            held.update(dict.fromkeys(inside, len(block.text)))
+        least = MOST * sum(len(block.text) for block in blocks)
         blocks = [block for block, inside in zip(blocks, doubts, strict=True) if all(held[i] >= least for i in inside)]
     return blocks
 
 
-def _best_path(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
-    """The deepest container with most of the text; an article or main element is as deep as needed."""
+def _best_path(blocks: list[Block]) -> str | None:
+    """The container that holds all of the article: the deepest article or main element with
+    most of the text, else the deepest container with most of it and all running text beside it."""
     held: Counter = Counter()
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for depth in range(len(path) + 1):
             held[path[:depth]] += len(text)
     least = MOST * held[()]
     fitting = [p for p, n in held.items() if n >= least and p]
     named = [p for p in fitting if p[-1].split(".")[0] in ("article", "main")]
-    return "/".join(max(named or fitting, key=len)) if fitting else None
+    if named or not fitting:
+        return "/".join(max(named, key=len)) if named else None
+    best = core = max(fitting, key=len)
+    for path, _, said in blocks:
+        # Short text directly around the core, as a subtitle or a date, belongs to it, but not if it stands in the body.
+        around = said and path == core[:len(path)] and path and path[-1].split(".")[0] not in ("html", "body")
+        if said >= RUNNING or around:
+            best = best[:next((i for i, (a, b) in enumerate(zip(best, path)) if a != b), min(len(best), len(path)))]
+    return "/".join(best) or None
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +151,10 @@ def _extracted(pages: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         texts = []
         for page, agreed in zip(page_batch.to_pylist(), path_batch.to_pylist(), strict=True):
             blocks = _blocks(page or "")
-            inside = [text for own, text in blocks if agreed and f"{'/'.join(own)}/".startswith(f"{agreed}/")]
+            inside = [text for own, text, _ in blocks if agreed and f"{'/'.join(own)}/".startswith(f"{agreed}/")]
             if not inside and (best := _best_path(blocks)):
-                inside = [text for own, text in blocks if f"{'/'.join(own)}/".startswith(f"{best}/")]
-            texts.append("\n\n".join(inside or [text for _, text in blocks]))
+                inside = [text for own, text, _ in blocks if f"{'/'.join(own)}/".startswith(f"{best}/")]
+            texts.append("\n\n".join(inside or [text for _, text, _ in blocks]))
         yield pa.array(texts, pa.string())
 
 

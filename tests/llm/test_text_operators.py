@@ -138,6 +138,17 @@ def test_layout_names_do_not_hide_the_page(spark):
     assert got == {i: "Title\n\n" + " ".join(["long text"] * 20) for i in range(len(pages))}
 
 
+def test_title_and_lead_beside_the_text_are_kept(spark):
+    lead, text = " ".join(["lead words"] * 10), " ".join(["long text"] * 50)
+    more = '<div class="more"><p><a href="/next">Another article that readers of this one liked</a></p><p>Top</p></div>'
+    parts = f'<h1>Title</h1><div class="lead"><p>{lead}</p></div><div class="text"><p>{text}</p></div>'
+    pages = [f'<body><div class="post">{parts}</div>{more}</body>', f'<body><div class="post"><div class="head"><h1>Title</h1></div><div><p>{lead}</p><div><p>{text}</p></div></div></div>{more}</body>',
+             f"<body>{parts}</body>", parts]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title\n\n{lead}\n\n{text}" for i in range(len(pages))}
+
+
 def test_escaping_is_reversible(spark):
     r = random.Random(1)
     parts = ["<", "[", "\\", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|end|>", "|>", "$1", "é", "\n"]
