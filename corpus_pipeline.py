@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from dimfold.llm.decontamination import contamination
 from dimfold.llm.mixing import mix_sources
 from dimfold.llm.near_duplicates import near_duplicates
+from dimfold.llm.queries import TOXIC_FROM
 from dimfold.llm.stored import stored
 from dimfold.llm.toxicity import learn_grammar, toxicity
 
-# A document goes when it is likelier toxic than not.
-TOXIC_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the clause grammar, taught by the table of labels, finds clean."""

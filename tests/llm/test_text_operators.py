@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from dimfold.llm import queries
 from dimfold.llm.archive_audit import damaged_records
 from dimfold.llm.chat import conversation_digests, escaped, format_reply_trees, read_turns, unescaped
 from dimfold.llm.components import connected_components
@@ -98,6 +100,17 @@ def test_toxicity_on_texts_it_was_not_taught(spark):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in held_out)
 
 
+def test_corpus_keeps_what_the_toxicity_job_finds_clean(spark, monkeypatch, tmp_path):
+    for module in (corpus_pipeline, queries):
+        monkeypatch.setattr(module, "learn_grammar", lambda docs, labels: None)
+        monkeypatch.setattr(module, "toxicity", lambda text, grammar: text.cast("double"))
+    docs = spark.createDataFrame([(i, str(i / 20)) for i in range(20)], "doc_id long, text string")
+    for name in ("documents", "labels"):
+        docs.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {r.doc_id for r in queries.document_toxicity(spark, str(tmp_path)).filter("predicted = 0").collect()}
+
+
 def test_mixture_uses_every_document_within_the_repeat_limit(spark, texts):
     mixed = mix_sources(documents(spark, texts), max_repeats=3).toPandas()
     assert set(mixed.doc_id) == {i for i, t in enumerate(texts) if (t or "").split()}
