@@ -18,6 +18,15 @@ from dimfold.llm.stored import stored
 from dimfold.llm.toxicity import learn_grammar, toxicity
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat a doc_id the smallest, compared column by column; all other rows as they are."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return docs
+    smallest = docs.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row")).groupBy("id").agg(F.min("row").alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(smallest.select("row.*"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the clause grammar, taught by the table of labels, finds clean."""
     grammar = learn_grammar(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
@@ -25,7 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the one of smallest id, of each group of near copies."""
+    """One document, the one of smallest id, of each group of near copies. Rows that repeat an id are one document."""
+    docs = one_row_per_id(docs)
     kept = near_duplicates(docs).filter("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -37,7 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents in use, each with its number of the copy and its place in the mixture."""
+    """The documents in use, each with its number of the copy and its place in the mixture. Rows that repeat an id are one document."""
+    docs = one_row_per_id(docs)
     return docs.join(mix_sources(docs).select("doc_id", "n_tokens", "copy", "position"), "doc_id")
 
 

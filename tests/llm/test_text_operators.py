@@ -111,6 +111,16 @@ def test_corpus_keeps_what_the_toxicity_job_finds_clean(spark, monkeypatch, tmp_
     assert kept == {r.doc_id for r in queries.document_toxicity(spark, str(tmp_path)).filter("predicted = 0").collect()}
 
 
+def test_corpus_stages_take_repeated_ids_as_one_document(spark):
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, text), (1, text), (1, text), (2, text + " end"), (3, other), (3, other + " end"), (4, "alone")]
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, text), (3, other), (4, "alone")]
+    mixed = corpus_pipeline.mix(spark, docs, "").select("doc_id", "copy").collect()
+    assert sorted(tuple(r) for r in mixed) == [(1, 0), (2, 0), (3, 0), (4, 0)]
+
+
 def test_mixture_uses_every_document_within_the_repeat_limit(spark, texts):
     mixed = mix_sources(documents(spark, texts), max_repeats=3).toPandas()
     assert set(mixed.doc_id) == {i for i, t in enumerate(texts) if (t or "").split()}
