@@ -197,9 +197,15 @@ def test_aliases_share_verdicts(spark):
     rows = [(1, "https://a.example/x", link.format("http://bad.example/y")), (2, "http://b.example/", '<META http-equiv="refresh" content="0; url=https://a.example/x">'),
             (3, "http://c.example/", link.format("http://good.example/")), (4, "http://c.example/z", link.format("http://bad.example/z")),
             (5, "http://c.example/z", link.format("//good.example/")), (6, None, None), (7, "none", ""), (8, "http://sub.BAD.example?q", None)]
+    # Links relative to the page and with character references, each to a page that is an alias of a blocked one.
+    relative = [("http://d.example/a/page", link.format("item.html"), "http://d.example/a/item.html"), ("http://e.example/list?page=1", link.format("?page=2&amp;x=&#38;"), "http://e.example/list?page=2&x=&"),
+                ("http://f.example/a/b/c", '<meta http-equiv="refresh" content="0; url=../d?to=http://x.example/&amp;y">', "http://f.example/a/d?to=http://x.example/&y"),
+                ("http://g.example", link.format("./&#x61;/../b/.."), "http://g.example/"), ("http://h.example/a", link.format("/b?c&amp;amp;"), "http://h.example/b?c&amp;")]
+    for i, (page, html, target) in enumerate(relative):
+        rows += [(10 + 2 * i, page, html), (11 + 2 * i, target, link.format(f"http://bad.example/{i}"))]
     rules = [Rule("bad.example", allow=False), Rule("good.example/", allow=True)]
     got = {r.page_id: (r.rule, r.verdict) for r in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
-    assert got == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: ("bad.example", "block")}
+    assert got == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: ("bad.example", "block")} | {i: (None, "block") for i in range(10, 20)}
 
 
 def test_license_notices_with_small_changes(spark):
