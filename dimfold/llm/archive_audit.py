@@ -16,18 +16,24 @@ from dimfold.llm.stored import stored
 RANGE_BYTES, FANOUT = 1 << 20, 16
 
 
-def hash_tree(records: DataFrame) -> DataFrame:
-    """Hash ``records(file, offset, record)`` into (file, level, node, hash).
+def record_hashes(records: DataFrame) -> DataFrame:
+    """Hash ``records(file, offset, record)`` into (file, node, hash), where ``node`` is the offset.
 
-    Level 0 are records, named by their offset; a node of level 1 covers RANGE_BYTES of
-    offsets, and one of each further level FANOUT nodes. Records at one offset are hashed
-    together. A null record differs from an empty one; a null file or offset is left out.
+    Records at one offset are hashed together. A null record differs from an empty one; a
+    null file or offset is left out.
     """
     digest = F.sha2(F.concat(F.when(F.col("record").isNull(), F.lit("-")).otherwise("+").cast("binary"), F.coalesce(F.col("record").cast("binary"), F.lit("").cast("binary"))), 256)
-    level = stored(records.filter("file IS NOT NULL AND offset IS NOT NULL").select("file", F.col("offset").cast("long").alias("node"), digest.alias("hash"))
+    return stored(records.filter("file IS NOT NULL AND offset IS NOT NULL").select("file", F.col("offset").cast("long").alias("node"), digest.alias("hash"))
                    .groupBy("file", "node").agg(F.sha2(F.array_join(F.sort_array(F.collect_list("hash")), ""), 256).alias("hash")), "record_hashes")
+
+
+def hash_tree(level: DataFrame, last: int | None) -> DataFrame:
+    """Hash ranges of record hashes into (file, level, node, hash), up to one root for offsets from 0 to ``last``.
+
+    Level 0 are the records; a node of level 1 covers RANGE_BYTES of offsets, and one of each
+    further level FANOUT nodes. Trees with the same ``last`` have the same height.
+    """
     tree, number, width = level.withColumn("level", F.lit(0)), 0, RANGE_BYTES
-    last = level.agg(F.max("node")).first()[0]
     while last is not None and (number == 0 or last > 0):
         number, last = number + 1, last // width
         children = F.sort_array(F.collect_list(F.struct("node", "hash")))
@@ -42,7 +48,9 @@ def damaged_records(archive: DataFrame, replica: DataFrame) -> DataFrame:
 
     ``damage`` is ``changed``, ``missing`` (from the replica) or ``added`` (to it).
     """
-    ours, theirs = hash_tree(archive), hash_tree(replica)
+    hashes = record_hashes(archive), record_hashes(replica)
+    last = hashes[0].union(hashes[1]).agg(F.max("node")).first()[0]
+    ours, theirs = (hash_tree(level, last) for level in hashes)
     top = ours.union(theirs).agg(F.max("level")).first()[0] or 0
     open_nodes = None
     for number in range(top, -1, -1):

@@ -231,3 +231,10 @@ def test_audit_finds_exactly_the_damage(spark):
     got = {tuple(r) for r in damaged_records(frame(kept), frame(copy)).collect()}
     assert got == {(0, 0, "changed"), (2, 5, "added"), (1, 700_001, "missing")}
     assert damaged_records(frame(kept), frame(kept)).count() == 0
+
+
+def test_audit_finds_a_file_that_only_the_shorter_copy_has(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "file long, offset long, record string")
+    long, short = frame([(0, 0, "a"), (0, 40 << 20, "b")]), frame([(0, 0, "a"), (9, 0, "c"), (9, 5, "d")])
+    assert {tuple(r) for r in damaged_records(long, short).collect()} == {(0, 40 << 20, "missing"), (9, 0, "added"), (9, 5, "added")}
+    assert {tuple(r) for r in damaged_records(short, long).collect()} == {(0, 40 << 20, "added"), (9, 0, "missing"), (9, 5, "missing")}
