@@ -6,6 +6,8 @@ one row per input row with the operator's findings, digested where the finding i
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from dimfold.llm.html_text import main_texts
 from dimfold.llm.licenses import license_spans
 from dimfold.llm.mixing import mix_sources
 from dimfold.llm.near_duplicates import near_duplicates
+from dimfold.llm.token_counts import load_tokenizer, token_count
 from dimfold.llm.top_k import top_k
 from dimfold.llm.toxicity import learn_grammar, toxicity
 from dimfold.llm.url_filter import Rule, judge_pages
 
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 4096
 URL_RULES = [Rule("net/", allow=False), Rule("example.net/en/", allow=True), Rule("example.com/de/", allow=False), Rule("org/fr/", allow=True)]
 
 
@@ -70,3 +74,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices in every document, with their place and coverage."""
     return license_spans(_table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens.
+
+    ``model`` is a file in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = _table(spark, root, "documents")
+    tokenizer = load_tokenizer(docs, os.path.join(os.environ["TOKENIZER_DIR"], model))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col("text"), tokenizer).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
