@@ -4,7 +4,7 @@ All texts are made up for the tests."""
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -22,9 +22,14 @@ def near(a, b):
 def expected(texts):
     counts = Counter(w for t in texts for w in re.findall(r"[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
     counts = {w: n for w, n in counts.items() if len(w) >= 5 and n >= 3}
-    found, forms = {}, {}
+    found, forms, sharing = {}, {}, defaultdict(set)
+    # Near words have a word in common that either is or becomes by losing a letter.
+    shortened = {w: {w} | {w[:i] + w[i + 1:] for i in range(len(w))} for w in counts}
+    for word in counts:
+        for short in shortened[word]:
+            sharing[short].add(word)
     for word, n in counts.items():
-        close = sorted((-counts[w], w) for w in counts if near(w, word))
+        close = sorted((-counts[w], w) for w in set().union(*map(sharing.get, shortened[word])) if near(w, word))
         form = close[0][1] if close and -close[0][0] >= 2 * n else None
         forms[word] = form
         found[word] = (form, n, len(close), form and counts[form])
