@@ -99,3 +99,22 @@ def set_day_slots(stored: DataFrame, day: DataFrame, keys: list[str], metrics: d
     out = [F.transform(F.coalesce(F.col(f"s.{a}"), zeros), updater(F.col(f"d.{m}").cast("bigint"))).alias(a)
            for m, a in metrics.items()]
     return j.select("month", *keys, *out)
+
+
+def set_days(stored: DataFrame, daily: DataFrame, keys: list[str], metrics: dict[str, str], days: Column) -> DataFrame:
+    """Replace whole days in stored month arrays.
+
+    ``daily`` has one row per (activity_date, keys) with the metric columns and covers every
+    date of the array ``days`` completely: a key without a row on such a date gets 0 there.
+    Other dates keep their slots. A key left without any value other than 0 disappears.
+    """
+    new = monthly_arrays(daily, keys, metrics).alias("n")
+    joined = stored.alias("s").join(new, ["month", *keys], "full")
+    zeros = F.transform(F.sequence(F.lit(1), days_in_month(F.col("month"))), lambda _: F.lit(0).cast("bigint"))
+
+    def merged(array: str) -> Column:
+        old, given = F.coalesce(F.col(f"s.{array}"), zeros), F.coalesce(F.col(f"n.{array}"), zeros)
+        return F.transform(old, lambda x, i: F.when(F.array_contains(days, F.date_add(F.col("month"), i)), F.get(given, i)).otherwise(x))
+
+    out = joined.select("month", *keys, *[merged(array).alias(array) for array in metrics.values()])
+    return out.filter(" OR ".join(f"exists({array}, x -> x <> 0)" for array in metrics.values()))

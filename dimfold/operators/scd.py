@@ -104,3 +104,19 @@ def state_as_of(history: DataFrame, period: int, spec: ScdSpec = ScdSpec()) -> D
     s = spec
     return history.filter((F.col("start_date") <= period) & (F.col("end_date") >= period)).select(
         s.key, *s.tracked, "start_date")
+
+
+def join_as_of(facts: DataFrame, history: DataFrame, period: Column, attributes: dict[str, str], spec: ScdSpec = ScdSpec()) -> DataFrame:
+    """Each fact with the tracked values its entity had in ``period``, NULL where it had no run then.
+
+    ``attributes`` maps tracked columns to their new names. Runs of an entity do not overlap,
+    so no fact is multiplied. The join is on the entity with the bounds as a condition, which
+    lets Spark split a very frequent entity's facts over tasks; each task then holds that
+    entity's runs, of which there is at most one per period.
+    """
+    s = spec
+    runs = history.select(F.col(s.key).alias("__entity"), F.col("start_date").alias("__from"), F.col("end_date").alias("__to"),
+                          *[F.col(c).alias(name) for c, name in attributes.items()])
+    dated = facts.withColumn("__period", period)
+    return dated.join(runs, (F.col(s.key) == F.col("__entity")) & F.col("__period").between(F.col("__from"), F.col("__to")), "left") \
+        .drop("__entity", "__from", "__to", "__period")

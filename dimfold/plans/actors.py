@@ -24,7 +24,7 @@ from dimfold.operators import checks, cumulative, scd
 from dimfold.operators.cumulative import CumulativeSpec
 from dimfold.operators.scd import ScdSpec
 from dimfold.session import run_folder
-from dimfold.sources.store import PartitionedTable, exists
+from dimfold.sources.store import EditedTable, PartitionedTable, exists
 from dimfold.sources.tables import ACTORS, ACTORS_HISTORY_SCD, FILM, INPUT_SCHEMAS, read_input
 
 FIRST_YEAR, LAST_YEAR = 1970, 2021
@@ -102,10 +102,12 @@ def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
 def cumulative_load_year(films: DataFrame, table: PartitionedTable, year: int, first: int = FIRST_YEAR) -> DataFrame:
     """Load snapshot ``year`` from the stored snapshot ``year - 1``; only ``first`` has none.
 
-    A rerun replaces the snapshot and withdraws the later ones, which were built on it.
+    A rerun replaces the snapshot and withdraws what was built on it: the later snapshots,
+    and the histories as of ``year`` and later that are stored beside them.
     """
     prev = table.read_one(None if year == first else year - 1)
     table.unpublish_after(year)
+    history_table(table.spark, table.path.rsplit("/", 1)[0]).unpublish(lambda as_of: as_of >= year)
     snap = cumulative.cumulative_step(prev, films, year, SPEC, FILM)
     return table.write(snap, year, **SNAPSHOT_GUARDS).withColumn("current_year", F.lit(year))
 
@@ -189,6 +191,76 @@ def actor_snapshot_films_unnest(spark: SparkSession, root: str) -> DataFrame:
         "f.film", "f.votes", "f.rating", "f.filmid")
 
 
+class ActorDimension:
+    """Both actor tables in one place, kept so that late credits can change stored years."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.actors = EditedTable(spark, f"{path}/actors", SNAPSHOT_SCHEMA, "current_year", T.IntegerType())
+        self.history = EditedTable(spark, f"{path}/actors_history_scd", HISTORY_SCHEMA, "current_year", T.IntegerType())
+
+    def build(self, films: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> None:
+        """Write every snapshot from ``first`` to ``last`` and the history as of ``last``."""
+        self._write(snapshots(films, first, last), range(first, last + 1))
+        self.history.write(scd.scd2_backfill(snapshots(films, first, last, with_films=False), last, HISTORY), [last])
+
+    def _write(self, rows: DataFrame, years: range) -> None:
+        self.actors.write(rows, years, unique=["actorid", "current_year"], domains={"quality_class": QUALITY_LABELS})
+
+    def restate(self, films: DataFrame, late_year: int, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+        """Bring the credits of ``late_year`` into the stored tables; returns the rows this changes.
+
+        ``films`` holds all credits, the late ones included. Snapshots before ``late_year``
+        cannot change and are not read. From then on only actors with a late credit are
+        built anew; the rows of all others are copied. The report compares the two editions
+        before they are exchanged, and is stored: columns of both, and ``films_added``. If
+        nothing differs, nothing is written.
+        """
+        affected = films.filter(F.col("year") == late_year).select("actorid").distinct()
+        years = range(late_year, last + 1)
+        stored = self.actors.read(years)
+        restated = snapshots(films.join(affected, "actorid", "left_semi"), first, last).filter(F.col("current_year") >= late_year)
+        old = stored.join(affected, "actorid", "left_semi").alias("old")
+        pairs = old.join(restated.alias("new"), ["actorid", "current_year"], "full")
+        columns = [c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "actorid"]
+        same = F.struct(*[F.col(f"old.{c}") for c in columns]).eqNullSafe(F.struct(*[F.col(f"new.{c}") for c in columns]))
+        films_in = [F.coalesce(F.size(f"{side}.films"), F.lit(0)) for side in ("new", "old")]
+        found = pairs.filter(~same).select(
+            "actorid", "current_year", F.col("old.quality_class").alias("old_quality_class"), F.col("new.quality_class").alias("new_quality_class"),
+            F.col("old.is_active").alias("old_is_active"), F.col("new.is_active").alias("new_is_active"), (films_in[0] - films_in[1]).alias("films_added"))
+        report = f"{run_folder(films.sparkSession, 'restated_actors')}/changes"
+        found.write.parquet(report)
+        changes = films.sparkSession.read.schema(found.schema).parquet(report)
+        if not changes.isEmpty():
+            self._write(stored.join(affected, "actorid", "left_anti").unionByName(restated), years)
+        runs = self.history.read([last])
+        slim = snapshots(films.join(affected, "actorid", "left_semi"), first, last, with_films=False)
+        rebuilt = runs.join(affected, "actorid", "left_anti").unionByName(scd.scd2_backfill(slim, last, HISTORY))
+        # Compared anew, not by the report: a restatement that stopped in between still ends here.
+        if not changes.isEmpty() or not rebuilt.exceptAll(runs).isEmpty():
+            self.history.write(rebuilt, [last])
+        return changes
+
+
+def actors_late_year_restatement(spark: SparkSession, root: str, late_year: int = 2010) -> DataFrame:
+    """Snapshot rows that change when the credits of 2010 arrive after all years were stored."""
+    films = actor_films(spark, root)
+    dimension = ActorDimension(spark, run_folder(spark, "actors_late_year_restatement"))
+    dimension.build(films.filter(F.col("year") != late_year))
+    return dimension.restate(films, late_year)
+
+
+def film_credits_prior_class(spark: SparkSession, root: str) -> DataFrame:
+    """Each film credit with its actor's class and activity in the year before release.
+
+    That is what was known about the actor when the film came out, so a film's own rating
+    never enters its row.
+    """
+    films = actor_films(spark, root)
+    credits = films.select("actorid", "filmid", "year", "rating").distinct()
+    prior = {"quality_class": "prior_quality_class", "is_active": "prior_is_active"}
+    return scd.join_as_of(credits, history_as_of(films, LAST_YEAR), F.col("year") - 1, prior, HISTORY)
+
+
 FACTS_NO_YEAR = T.StructType([f for f in INPUT_SCHEMAS["actor_films"].fields if f.name != "year"])
 
 

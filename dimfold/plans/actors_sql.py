@@ -122,3 +122,19 @@ SELECT year, CASE WHEN rating IS NULL THEN NULL WHEN rating > 8 THEN 'star' WHEN
                   WHEN rating > 6 THEN 'average' ELSE 'bad' END AS rating_band,
        count(DISTINCT filmid) AS films
 FROM (SELECT DISTINCT filmid, year, rating FROM actor_films) GROUP BY 1, 2"""
+
+# The snapshots as they were stored without the year 2010, against those of all credits.
+ACTORS_LATE_YEAR_RESTATEMENT_SQL = f"""
+SELECT n.actorid, n.current_year, o.quality_class AS old_quality_class, n.quality_class AS new_quality_class,
+       o.is_active AS old_is_active, n.is_active AS new_is_active,
+       CAST(len(n.films) - coalesce(len(o.films), 0) AS INTEGER) AS films_added
+FROM ({ACTORS_CUMULATIVE_BACKFILL_SQL}) n
+LEFT JOIN ({ACTORS_CUMULATIVE_BACKFILL_SQL.replace("FROM actor_films", "FROM (SELECT * FROM actor_films WHERE year <> 2010)")}) o
+  ON o.actorid = n.actorid AND o.current_year = n.current_year
+WHERE o.actorid IS NULL OR o.films IS DISTINCT FROM n.films OR o.actor <> n.actor
+   OR o.quality_class IS DISTINCT FROM n.quality_class OR o.is_active <> n.is_active"""
+
+# The class comes from the snapshot of the year before, not from the history.
+FILM_CREDITS_PRIOR_CLASS_SQL = f"""
+SELECT DISTINCT a.actorid, a.filmid, a.year, a.rating, s.quality_class AS prior_quality_class, s.is_active AS prior_is_active
+FROM actor_films a LEFT JOIN ({ACTORS_CUMULATIVE_BACKFILL_SQL}) s ON s.actorid = a.actorid AND s.current_year = a.year - 1"""

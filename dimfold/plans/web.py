@@ -27,7 +27,7 @@ from dimfold.operators import activity, checks, joins, merge
 from dimfold.session import run_folder
 from dimfold.sources.store import PartitionedTable, list_children, versioned
 from dimfold.sources.tables import (HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED,
-                                    USER_DEVICES_CUMULATED, read_input)
+                                    USER_DEVICES_CUMULATED, read_input, with_defaults)
 
 JANUARY = ("2023-01-01", "2023-01-31")
 DEVICE_KEYS = ["user_id", "device_id"]
@@ -185,12 +185,12 @@ def device_datelist_int(spark: SparkSession, root: str) -> DataFrame:
     table_path = run_folder(spark, "device_datelist_int")
     v1 = device_store(spark, table_path, DEVICE_MAPS)
     v1.write(device_maps(web_events(spark, root)), 1)
-    # The next version has the wider schema: reading old files with it yields NULL for
-    # the new column, which the column default replaces.
+    # The next version has the wider schema. Its default is stored with the column, so rows
+    # written before the column existed read as having an empty list.
     wide = device_store(spark, table_path)
-    added = wide.read_one(1).withColumn("datelist_int", F.coalesce("datelist_int", F.array().cast("array<int>")))
-    filled = with_datelist_int(added.drop("datelist_int"))
-    return wide.write(filled, 2, unique=DEVICE_KEYS).select(*DEVICE_KEYS, "datelist_int")
+    wide.write(with_defaults(v1.read_one(1), USER_DEVICES_CUMULATED), 2, unique=DEVICE_KEYS)
+    filled = with_datelist_int(wide.read_one(2))
+    return wide.write(filled, 3, unique=DEVICE_KEYS).select(*DEVICE_KEYS, "datelist_int")
 
 
 DEVICE_DAY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("device_id", T.LongType()),
@@ -408,10 +408,17 @@ class ReducedStore:
 
     def load_day_metrics(self, day_metrics: DataFrame, day: dt.date, add: bool = False) -> DataFrame:
         """Fold one day's (host, activity_date, hits, visitors) rows into its month,
-        as the month's next version."""
+        as the month's next version.
+
+        The day is replaced, also for hosts that no longer have hits on it; with ``add`` its
+        values are added to the stored ones.
+        """
         m = day.replace(day=1)
         t = self.month(m)
         prev = t.read_one(t.latest()).withColumn("month", F.lit(m))
+        if not add:
+            nxt = activity.set_days(prev, day_metrics, ["host"], REDUCED_METRICS, F.array(F.lit(day)))
+            return t.write(nxt, t.next(), note=day.isoformat())
         todays = (day_metrics.withColumn("month", F.trunc("activity_date", "month"))
                   .withColumn("day", F.dayofmonth("activity_date")).drop("activity_date"))
         nxt = activity.set_day_slots(prev, todays, ["host"], REDUCED_METRICS, add)

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_PUBLISHED"
+# Up to so many partitions are written without gathering their rows first.
+FEW = 3
 
 
 def guarded(df: DataFrame, unique: list[str] | None = None, domains: dict[str, list[str]] | None = None) -> DataFrame:
@@ -123,8 +125,12 @@ class PartitionedTable:
 
     def unpublish_after(self, value) -> None:
         """Withdraw the partitions that were built on ``value`` or on a later one."""
+        self.unpublish(lambda v: v > value)
+
+    def unpublish(self, chosen: Callable) -> None:
+        """Withdraw the published partitions whose value is ``chosen``."""
         for v in self.published():
-            if v > value:
+            if chosen(v):
                 remove_marker(self.spark, f"{self._ppath(v)}/{MARKER}")
 
     def published(self) -> list:
@@ -214,3 +220,60 @@ class PartitionedTable:
 def versioned(spark: SparkSession, path: str, schema: T.StructType) -> PartitionedTable:
     """A table whose every state is a numbered version ``v=N``; the latest one is current."""
     return PartitionedTable(spark, path, schema, "v", T.LongType())
+
+
+@dataclass(frozen=True)
+class EditedTable:
+    """A Parquet table split by one column, each partition of which has numbered editions.
+
+    A job that changes some partitions reads their present editions while it writes the
+    next ones; all other partitions stay as they are:
+
+        {root}/actors/current_year=2010/v=1/part-*.parquet    as first published
+        {root}/actors/current_year=2010/v=2/part-*.parquet    after late facts
+
+    The highest edition with a marker counts. A partition that ends up without rows has an
+    edition that consists of its marker alone.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    column: str
+    column_type: T.DataType
+
+    def editions(self) -> dict[str, int]:
+        """The present edition of every partition, by the value in its folder's name."""
+        fs, p = _fs(self.spark, f"{self.path}/{self.column}=*/v=*/{MARKER}")
+        found: dict[str, int] = {}
+        for status in fs.globStatus(p) or []:
+            edition = status.getPath().getParent()
+            value = edition.getParent().getName().split("=", 1)[1]
+            found[value] = max(found.get(value, 0), int(edition.getName().split("=", 1)[1]))
+        return found
+
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """Rows of the given partitions (all by default) in their present editions, in one scan."""
+        chosen = None if values is None else {str(v) for v in values}
+        paths = [f"{self.path}/{self.column}={value}/v={edition}" for value, edition in sorted(self.editions().items()) if chosen is None or value in chosen]
+        schema = T.StructType([*self.schema.fields, T.StructField(self.column, self.column_type)])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        stored = T.StructType([*schema.fields, T.StructField("v", T.LongType())])
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths).drop("v")
+
+    def write(self, df: DataFrame, values: Iterable, unique: list[str] | None = None, domains: dict[str, list[str]] | None = None, note: str = "") -> None:
+        """Write and publish the next edition of the partitions ``values`` in one job.
+
+        ``df`` holds all their rows and may be built on their present editions. A value
+        without rows becomes an empty partition.
+        """
+        values = [str(v) for v in values]
+        edition = 1 + max(self.editions().values(), default=0)
+        out = guarded(df.select(*self.schema.fieldNames(), self.column), unique, domains).withColumn("v", F.lit(edition))
+        if len(values) > FEW:
+            # Gathered by partition, rows of many partitions do not leave every task with a file for each.
+            out = out.hint("rebalance", F.col(self.column))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.column, "v").parquet(self.path)
+        for value in values:
+            write_marker(self.spark, f"{self.path}/{self.column}={value}/v={edition}/{MARKER}", note)

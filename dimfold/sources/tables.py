@@ -7,6 +7,7 @@ the scan instead of silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
@@ -74,10 +75,13 @@ ACTORS_HISTORY_SCD = _schema(
 DATE_LIST = T.ArrayType(T.DateType())
 BROWSER_DATES = T.MapType(S, DATE_LIST)
 
-USER_DEVICES_CUMULATED = _schema(
-    ("user_id", L), ("device_id", L), ("device_activity_datelist", BROWSER_DATES),
-    ("datelist_int", T.ArrayType(I)),
-)
+# A column's default travels in its metadata under Spark's own names: Parquet files keep it,
+# and readers use it for files that were written before the column was added.
+EMPTY_INTS = "CAST(array() AS ARRAY<INT>)"
+USER_DEVICES_CUMULATED = T.StructType([
+    *_schema(("user_id", L), ("device_id", L), ("device_activity_datelist", BROWSER_DATES)).fields,
+    T.StructField("datelist_int", T.ArrayType(I), True, {"CURRENT_DEFAULT": EMPTY_INTS, "EXISTS_DEFAULT": EMPTY_INTS}),
+])
 
 HOSTS_CUMULATED = _schema(("host", S), ("host_activity_datelist", DATE_LIST))
 
@@ -96,6 +100,12 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def with_defaults(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema`` that it lacks, each with its stored default or NULL."""
+    missing = {f.name: F.expr(f.metadata.get("CURRENT_DEFAULT", "NULL")).cast(f.dataType) for f in schema.fields if f.name not in df.columns}
+    return df.withColumns(missing).select(*schema.fieldNames())
+
+
 # The modelled tables with their partition columns.
 MODEL_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "actors": (ACTORS, ["current_year"]),
@@ -115,7 +125,8 @@ def create_model_tables(spark: SparkSession, path: str, replace: bool = False) -
     for name, (schema, parts) in MODEL_TABLES.items():
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {f.metadata['CURRENT_DEFAULT']}" if "CURRENT_DEFAULT" in f.metadata else "")
+                         for f in schema.fields)
         part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{path}/{name}'")
     return list(MODEL_TABLES)

@@ -13,9 +13,9 @@ import pytest
 from compare import duck_rows, spark_rows
 from conftest import data_dir
 
-PLANS = {"actors": "actors_sql", "web": "web_sql", "matches": "matches_sql", "games": "games"}
+PLANS = {"actors": "actors_sql", "web": "web_sql", "matches": "matches_sql", "games": "games", "web_warehouse": "web_warehouse"}
 SEQUENTIAL = {"actor_dimension_yearly_load", "hosts_cumulated_daily_load", "host_activity_reduced_daily_load",
-              "host_activity_reduced_additive", "user_devices_cumulated_load"}
+              "host_activity_reduced_additive", "user_devices_cumulated_load", "web_warehouse_daily_job"}
 
 
 def discovered():
