@@ -8,6 +8,7 @@ is the one kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimfold.operators import dedup
 from dimfold.session import run_folder
@@ -29,6 +30,22 @@ def game_details_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     return dedup.duplicates_of_first(read_input(spark, root, "game_details"), GRAIN, "id")
 
 
+def player_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Games of every two players with or against each other, and the points of each.
+
+    Players meet within a game, whose few dozen lines are joined with themselves. The pairs of
+    one game are summed where the join made them, before they are shuffled by players.
+    """
+    lines = dedup.keep_first(read_input(spark, root, "game_details"), GRAIN, "id").filter("min IS NOT NULL").select(*GRAIN, "pts")
+    a, b = (lines.select("game_id", *[F.col(c).alias(f"{c}_{side}") for c in ("team_id", "player_id", "pts")]) for side in "ab")
+    relation = F.when(F.col("team_id_a") == F.col("team_id_b"), "teammates").otherwise("opponents").alias("relation")
+    met = a.join(b, "game_id").filter("player_id_a < player_id_b")
+    points = [F.coalesce(F.sum(f"pts_{side}"), F.lit(0)).alias(f"points_{side}") for side in "ab"]
+    pair = ["player_a", "player_b", "relation"]
+    games = met.groupBy("game_id", F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"), relation).agg(*points)
+    return games.groupBy(*pair).agg(F.count(F.lit(1)).alias("games"), F.sum("points_a").alias("points_a"), F.sum("points_b").alias("points_b"))
+
+
 GAME_DETAILS_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY id) AS rn
@@ -37,3 +54,9 @@ SELECT * EXCLUDE (rn) FROM (
 GAME_DETAILS_DUPLICATE_IDS_SQL = """
 SELECT id, min(id) OVER (PARTITION BY game_id, team_id, player_id) AS kept_id, game_id, team_id, player_id
 FROM game_details QUALIFY id > kept_id"""
+
+PLAYER_MATCHUPS_SQL = f"""
+WITH g AS (SELECT * FROM ({GAME_DETAILS_DEDUP_SQL}) WHERE min IS NOT NULL)
+SELECT a.player_id AS player_a, b.player_id AS player_b, CASE WHEN a.team_id = b.team_id THEN 'teammates' ELSE 'opponents' END AS relation,
+       count(DISTINCT a.game_id) AS games, CAST(coalesce(sum(a.pts), 0) AS BIGINT) AS points_a, CAST(coalesce(sum(b.pts), 0) AS BIGINT) AS points_b
+FROM g a JOIN g b ON a.game_id = b.game_id AND a.player_id < b.player_id GROUP BY ALL"""
