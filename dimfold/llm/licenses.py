@@ -8,6 +8,7 @@ short for that are looked up whole at every word.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,24 +20,37 @@ from pyspark.sql import functions as F
 from dimfold.llm.decontamination import winnow
 from dimfold.llm.words import ALPHANUMERIC, hashed_words, sequences
 
-# Notices by SPDX identifier (LicenseRef- where SPDX lists none), in the wording in which they usually stand in files.
+# Notices by SPDX identifier (LicenseRef- where SPDX lists none), in the wording in which they usually
+# stand in files. Words in brackets tell licenses of one family apart.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the [MIT] License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
             "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-                         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("Apache-1.1", "Licensed under the [Apache] License, Version [1.1]."),
+    ("Apache-2.0", "Licensed under the [Apache] License, Version [2.0]."),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.[apache].org/licenses/[LICENSE-2.0]"),
+    ("GPL-2.0", "This work is licensed under the [GNU General] Public License, version [2]."),
+    ("GPL-3.0", "This work is licensed under the [GNU General] Public License, version [3]."),
+    ("LGPL-3.0", "This work is licensed under the [GNU Lesser General] Public License, version [3]."),
+    ("AGPL-3.0", "This work is licensed under the [GNU Affero General] Public License, version [3]."),
+    ("GPL-2.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General] Public License as published by "
+                         "the Free Software Foundation, either version [2] of the License, or (at your option) any [later] version."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General] Public License as published by "
+                         "the Free Software Foundation, either version [3] of the License, or (at your option) any [later] version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]."),
+    ("CC-BY-4.0", "Licensed under [CC BY 4.0]."),
+    ("CC-BY-SA-4.0", "Licensed under [CC BY-SA 4.0]."),
+    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons [Attribution 3.0] International License."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons [Attribution 4.0] International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons [Attribution-ShareAlike 4.0] International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons [Attribution-NonCommercial 4.0] International License."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
+REQUIRED = re.compile(r"\[(.*?)\]")
 GRAM, WINDOW = 3, 2
 BAND = 6
 
@@ -60,18 +74,30 @@ def align(notice: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return matches, -first, last
 
 
+def _hashes(text: str) -> np.ndarray:
+    return next(h for _, h, _ in hashed_words(pa.array([text.encode()], pa.binary()), ALPHANUMERIC))
+
+
+def _stand_together(words: np.ndarray, group: np.ndarray) -> bool:
+    """Whether the words of ``group`` follow each other directly somewhere in ``words``."""
+    return any((words[i:i + len(group)] == group).all() for i in np.flatnonzero(words[:len(words) - len(group) + 1] == group[0]))
+
+
 def license_spans(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text", min_coverage: float = 0.8) -> DataFrame:
     """Places where at least ``min_coverage`` of a notice's words stand in order.
 
     Returns (id_col, license, coverage, first_word, last_word), positions counted from 0,
     one row per place and notice. Texts that are null or without a notice give no row. Words
-    are compared as runs of letters and digits with A-Z lower-cased. A notice of fewer than
+    are compared as runs of letters and digits with A-Z lower-cased. Words that a notice has
+    in brackets must all be there, with nothing between them, since a name or version tells
+    one license of a family from the next. A notice of fewer than
     four words is found where all of them follow each other. Other columns are ignored.
     """
-    known = [next(h for _, h, _ in hashed_words(pa.array([text.encode()], pa.binary()), ALPHANUMERIC)) for _, text in notices]
+    known = [_hashes(text) for _, text in notices]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     # Notices without a fingerprint, as (number, hash of all words) by their count of words.
     short: dict[int, list[tuple[int, np.uint64]]] = defaultdict(list)
+    required = [[_hashes(group) for group in REQUIRED.findall(text)] for _, text in notices]
     for number, words in enumerate(known):
         if 0 < len(words) < GRAM + WINDOW - 1:
             short[len(words)].append((number, sequences(words, len(words))[0]))
@@ -105,7 +131,8 @@ def license_spans(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
                     around = words[max(0, low):begin + len(notice) + BAND]
                     around = np.r_[np.zeros(max(0, -low), np.uint64), around]
                     matches, first, last = align(notice, around)
-                    if matches >= min_coverage * len(notice):
+                    found = around[first:last + 1]
+                    if matches >= min_coverage * len(notice) and all(_stand_together(found, group) for group in required[number]):
                         yield notices[number][0], matches / len(notice), low + first, low + last
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,11 @@ NEUTRAL, ADDRESSED, NEGATED, REPORTED = range(4)
 TRANSITIONS = {(state, mark): {TARGET: max(state, ADDRESSED), NEGATION: max(state, NEGATED), REPORT: REPORTED}.get(mark, state)
                for state in range(4) for mark in range(5)}
 FEATURES = 2 * 4 + 2
+# What a mark counts in each state, relative to a plain insult, before the labels adjust it. A
+# threat needs someone it is meant for; negation and report take most of the weight away.
+FACTORS = np.array([1.0, 1.2, 0.3, 0.3, 0.0, 1.0, 0.3, 0.3])
+# Labels must speak clearly before a single state leaves its factor.
+STATE_PENALTY = 300.0
 
 
 @dataclass(frozen=True)
@@ -57,21 +62,29 @@ def _stems(text: str) -> set[str]:
 def _automaton(terms: dict[str, float]) -> ahocorasick.Automaton:
     """The term transducer: each term with (length, mark, weight); ' ' bounds a whole word."""
     machine = ahocorasick.Automaton()
+    threat = float(np.mean(list(terms.values()))) if terms else MIN_ODDS
     for mark, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)):
         for w in words:
-            machine.add_word(f" {w} ", (len(w) + 2, mark, 1.0))
+            machine.add_word(f" {w} ", (len(w) + 2, mark, threat))
     for term, weight in terms.items():
         machine.add_word(f" {term}", (len(term) + 1, INSULT, weight))
     machine.make_automaton()
     return machine
 
 
-def _clause_scores(marks: list[tuple[int, int, float]]) -> np.ndarray:
-    """Summed weight of a clause's insults and threats by the state they were met in."""
+def _clause_scores(marks: list[tuple[int, int, int, float]]) -> np.ndarray:
+    """Summed weight of a clause's insults and threats by the state they were met in.
+
+    Marks are (first and last character, kind, weight). A threat is addressed by a target
+    right before or after it ("kill you"); one elsewhere in the clause does not count.
+    """
     state, out = NEUTRAL, np.zeros(8)
-    for _, mark, weight in marks:
-        if mark in (INSULT, THREAT):
-            out[4 * mark + state] += weight
+    edges = {edge for first, last, mark, _ in marks if mark == TARGET for edge in (first, last)}
+    for first, last, mark, weight in marks:
+        if mark == INSULT:
+            out[state] += weight
+        elif mark == THREAT:
+            out[4 + (max(state, ADDRESSED) if first in edges or last in edges else NEUTRAL)] += weight
         else:
             state = TRANSITIONS[state, mark]
     return out
@@ -83,12 +96,12 @@ def _features(text: str, machine: ahocorasick.Automaton) -> np.ndarray:
     # One space on each side of every word, so that a term's edge is a word's edge.
     flat = re.sub(r"[^\w'.!?;:\n]+", " ", text.lower())
     flat = " " + re.sub(r"([.!?;:\n]+)", r" \1 ", flat) + " "
-    best: dict[int, tuple[int, int, float]] = {}
+    best: dict[int, tuple[int, int, int, float]] = {}
     for end, (length, mark, weight) in machine.iter(flat):
         start = end - length + 1
-        if start not in best or (mark == INSULT and weight > best[start][2]):
-            best[start] = (start, mark, weight)
-    if any(m in (INSULT, THREAT) for _, m, _ in best.values()):
+        if start not in best or (mark == INSULT and weight > best[start][3]):
+            best[start] = (start, end, mark, weight)
+    if any(m[2] in (INSULT, THREAT) for m in best.values()):
         marks = [best[k] for k in sorted(best)]
         ends = [m.start() for m in CLAUSE_END.finditer(flat)]
         clause = np.searchsorted(ends, [m[0] for m in marks])
@@ -131,16 +144,27 @@ def _distinct_terms(terms: dict[str, float]) -> dict[str, float]:
     return {t: w for t, w in kept.items() if not any(kept.get(t[:k], -1) >= w - 0.5 for k in range(MIN_STEM, len(t)))}
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton's method with a ridge on all weights but the constant."""
-    w, ridge = np.zeros(x.shape[1]), np.r_[np.full(x.shape[1] - 1, penalty), 1e-3]
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the features by logistic regression with Newton's method.
+
+    All clause features share one base weight times their factor, and each has a small shift
+    of its own. A state that the labels hardly show so keeps the weight that the grammar
+    gives it. An addressed insult never counts less than a bare one, nor a negated or
+    reported one more.
+    """
+    z = np.column_stack([x[:, :8] @ FACTORS, x])
+    w, ridge = np.zeros(z.shape[1]), np.r_[1.0, np.full(8, STATE_PENALTY), 1.0, 1e-3]
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+        step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge), z.T @ (y - p) - ridge * w)
         w = w + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    return w
+    weights = np.r_[w[0] * FACTORS + w[1:9], w[9:]]
+    bare = weights[NEUTRAL]
+    weights[ADDRESSED] = max(weights[ADDRESSED], bare)
+    weights[[NEGATED, REPORTED]] = np.minimum(weights[[NEGATED, REPORTED]], bare)
+    return weights
 
 
 def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -171,7 +195,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad_n, good_n = size.get(1, 0), size.get(0, 0)
     if not bad_n or not good_n:
-        return Grammar({}, (0.5,) * 8 + (0.0, -3.0))
+        return Grammar({}, (*(float(f) for f in FACTORS), 0.0, -3.0))
     b, g = F.col("bad") / bad_n, F.col("good") / good_n
     odds = F.log((F.col("bad") + 0.5) / (bad_n + 1)) - F.log((F.col("good") + 0.5) / (good_n + 1))
     prior = bad_n / (bad_n + good_n)
