@@ -238,3 +238,19 @@ def test_audit_finds_a_file_that_only_the_shorter_copy_has(spark):
     long, short = frame([(0, 0, "a"), (0, 40 << 20, "b")]), frame([(0, 0, "a"), (9, 0, "c"), (9, 5, "d")])
     assert {tuple(r) for r in damaged_records(long, short).collect()} == {(0, 40 << 20, "missing"), (9, 0, "added"), (9, 5, "added")}
     assert {tuple(r) for r in damaged_records(short, long).collect()} == {(0, 40 << 20, "added"), (9, 0, "missing"), (9, 5, "missing")}
+
+
+def test_corpus_stages_take_any_columns_and_rows(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text), (None, text), (3, None), (4, ""), (5, "alone"), (6, "a" * 200_000 + " b" * 100_000)]
+    docs = spark.createDataFrame([(*row, "web", 7, "x", 0.5, "t") for row in rows], "doc_id long, text string, source string, n_tokens int, Copy string, position double, toxicity string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "some other words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    ids = lambda df: sorted((r.doc_id for r in df.collect()), key=str)
+    for stage, kept in ((corpus_pipeline.drop_toxic, [1, 2, 3, 4, 5, 6, None]), (corpus_pipeline.drop_near_duplicates, [1, 3, 4, 5, 6, None]), (corpus_pipeline.drop_contaminated, [1, 2, 3, 4, 5, 6, None])):
+        done = stage(spark, docs, str(tmp_path))
+        assert done.columns == docs.columns and ids(done) == kept
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "mixture_n_tokens", "mixture_copy", "mixture_position"]
+    assert set(ids(mixed)) == {1, 2, 5, 6} and {r.n_tokens for r in mixed.collect()} == {7}
