@@ -28,28 +28,41 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the clause grammar, taught by the table of labels, finds clean."""
+    """Documents that the clause grammar, taught by the table of labels, finds clean.
+
+    Null and empty texts are clean. All columns stay as they are.
+    """
     grammar = learn_grammar(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
-    return docs.withColumn("toxicity", toxicity(F.col("text"), grammar)).filter(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    return docs.filter(toxicity(F.col("text"), grammar) < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the one of smallest id, of each group of near copies. Rows that repeat an id are one document."""
+    """One document, the one of smallest id, of each group of near copies. Rows that repeat an id are one document.
+
+    Texts without words are copies of nothing. Rows without an id belong to no group and stay.
+    """
     docs = one_row_per_id(docs)
-    kept = near_duplicates(docs).filter("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    copies = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that repeat no ten consecutive words of a benchmark item."""
+    """Documents that repeat no ten consecutive words of a benchmark item; also those without words or an id."""
     found = contamination(docs, spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
     return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents in use, each with its number of the copy and its place in the mixture. Rows that repeat an id are one document."""
+    """The documents in use, each with its number of tokens, the number of the copy and its place in the mixture.
+
+    Rows that repeat an id are one document. Those without words or an id have no place in
+    the mixture. Where a document already has a column ``n_tokens``, ``copy`` or
+    ``position``, the new one is called ``mixture_n_tokens`` and so on.
+    """
     docs = one_row_per_id(docs)
-    return docs.join(mix_sources(docs).select("doc_id", "n_tokens", "copy", "position"), "doc_id")
+    taken = {c.lower() for c in docs.columns}
+    places = mix_sources(docs).select("doc_id", *[F.col(c).alias(f"mixture_{c}" if c in taken else c) for c in ("n_tokens", "copy", "position")])
+    return docs.join(places, "doc_id")
 
 
 STAGES = [
