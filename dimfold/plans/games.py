@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimfold.operators import dedup
 from dimfold.session import run_folder
@@ -46,6 +47,33 @@ def player_matchups(spark: SparkSession, root: str) -> DataFrame:
     return games.groupBy(*pair).agg(F.count(F.lit(1)).alias("games"), F.sum("points_a").alias("points_a"), F.sum("points_b").alias("points_b"))
 
 
+GAME_RESULTS = T.StructType([T.StructField(c, T.LongType()) for c in ("game_id", "team_a", "team_b", "points_a", "points_b")])
+
+
+def game_results(lines: DataFrame) -> DataFrame:
+    """Both teams of every game with their points; games without exactly two teams are left out."""
+    scores = lines.groupBy("game_id", "team_id").agg(F.coalesce(F.sum("pts"), F.lit(0)).alias("points"))
+    team = F.struct("team_id", "points")
+    games = scores.groupBy("game_id").agg(F.count(F.lit(1)).alias("teams"), F.min(team).alias("a"), F.max(team).alias("b")).filter("teams = 2")
+    return games.selectExpr("game_id", "a.team_id AS team_a", "b.team_id AS team_b", "a.points AS points_a", "b.points AS points_b")
+
+
+def standings(results: DataFrame) -> DataFrame:
+    """Games, wins, losses, draws and points of every team."""
+    sides = results.select(F.inline(F.array(*[
+        F.struct(F.col(f"team_{own}").alias("team_id"), F.col(f"points_{own}").alias("own"), F.col(f"points_{other}").alias("other")) for own, other in ("ab", "ba")])))
+    return sides.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("own") > F.col("other")).alias("wins"), F.count_if(F.col("own") < F.col("other")).alias("losses"),
+        F.count_if(F.col("own") == F.col("other")).alias("draws"), F.sum("own").alias("points_for"), F.sum("other").alias("points_against"))
+
+
+def game_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the table ``game_results`` and return the standings computed from it."""
+    lines = dedup.keep_first(read_input(spark, root, "game_details").select("id", *GRAIN, "pts"), GRAIN, "id")
+    table = versioned(spark, f"{run_folder(spark, 'game_results_job')}/game_results", GAME_RESULTS)
+    return standings(table.write(game_results(lines), 1))
+
+
 GAME_DETAILS_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY id) AS rn
@@ -60,3 +88,10 @@ WITH g AS (SELECT * FROM ({GAME_DETAILS_DEDUP_SQL}) WHERE min IS NOT NULL)
 SELECT a.player_id AS player_a, b.player_id AS player_b, CASE WHEN a.team_id = b.team_id THEN 'teammates' ELSE 'opponents' END AS relation,
        count(DISTINCT a.game_id) AS games, CAST(coalesce(sum(a.pts), 0) AS BIGINT) AS points_a, CAST(coalesce(sum(b.pts), 0) AS BIGINT) AS points_b
 FROM g a JOIN g b ON a.game_id = b.game_id AND a.player_id < b.player_id GROUP BY ALL"""
+
+GAME_RESULTS_JOB_SQL = f"""
+WITH s AS (SELECT game_id, team_id, coalesce(sum(pts), 0) AS points, count(*) OVER (PARTITION BY game_id) AS teams
+           FROM ({GAME_DETAILS_DEDUP_SQL}) GROUP BY game_id, team_id)
+SELECT a.team_id, count(*) AS games, count(*) FILTER (a.points > b.points) AS wins, count(*) FILTER (a.points < b.points) AS losses,
+       count(*) FILTER (a.points = b.points) AS draws, CAST(sum(a.points) AS BIGINT) AS points_for, CAST(sum(b.points) AS BIGINT) AS points_against
+FROM s a JOIN s b ON a.game_id = b.game_id AND a.team_id <> b.team_id WHERE a.teams = 2 GROUP BY a.team_id"""

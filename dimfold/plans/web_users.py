@@ -1,4 +1,5 @@
-"""What users do over time: visits, daily growth accounting and retention by cohort.
+"""What users do over time: visits and where they come from, daily growth accounting, retention
+by cohort, and the users behind signed-out hits.
 
 Growth and retention start from each user's distinct active dates, so repeated and late hits
 change nothing and a very active user counts for as many rows as there are dates.
@@ -6,10 +7,13 @@ change nothing and a very active user counts for as many rows as there are dates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimfold.operators.activity import not_null
+from dimfold.operators.asof import last_known
 from dimfold.operators.sessions import sessions
 from dimfold.plans.web import web_events
 
@@ -57,6 +61,30 @@ def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return counted.select("cohort_date", "days_since", size.alias("cohort_users"), "active_users")
 
 
+def signed_out_hits_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every hit with the user it belongs to: its own, or the one last signed in on the device.
+
+    Only signed-out hits are looked up; the others pass through without a shuffle.
+    """
+    events = web_events(spark, root)
+    own = events.filter("user_id IS NOT NULL").withColumn("known_user_id", F.col("user_id"))
+    return own.unionByName(last_known(events.filter("user_id IS NULL"), events.select("device_id", "event_time", "user_id"), "device_id", "event_time", "user_id", "known_user_id"))
+
+
+def site(url: Column) -> Column:
+    """The site a URL names, A to Z in lower case; NULL without one."""
+    name = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    return F.nullif(F.translate(name, ascii_uppercase, ascii_lowercase), F.lit(""))
+
+
+def visit_sources_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, hits and visitors that each referring site brings to a host per month."""
+    hits = web_events(spark, root).filter(not_null("user_id", "event_time")).distinct().withColumn("source", site(F.col("referrer")))
+    visits = sessions(hits, "user_id", "event_time", "host", "url", landing=("host", "source"))
+    return visits.groupBy(F.trunc("session_start", "month").alias("month"), "host", "source").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("hits").alias("hits"), F.count_if(F.col("hits") == 1).alias("single_hit_visits"), F.count_distinct("user_id").alias("visitors"))
+
+
 WEB_SESSIONS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
 g AS (SELECT *, CASE WHEN event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS gap FROM e),
@@ -83,3 +111,21 @@ f AS (SELECT user_id, min(d) AS cohort_date FROM a GROUP BY user_id),
 n AS (SELECT cohort_date, count(*) AS cohort_users FROM f GROUP BY cohort_date)
 SELECT cohort_date, CAST(d - cohort_date AS INTEGER) AS days_since, any_value(cohort_users) AS cohort_users, count(*) AS active_users
 FROM a JOIN f USING (user_id) JOIN n USING (cohort_date) GROUP BY cohort_date, d"""
+
+SIGNED_OUT_HITS_USERS_SQL = """
+SELECT e.*, coalesce(e.user_id, s.last_user) AS known_user_id
+FROM web_events e ASOF LEFT JOIN (
+  SELECT device_id, event_time, min(user_id) AS last_user FROM web_events
+  WHERE user_id IS NOT NULL AND device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL) s
+ON e.device_id = s.device_id AND e.event_time >= s.event_time"""
+
+VISIT_SOURCES_MONTHLY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+g AS (SELECT *, nullif(lower(regexp_extract(referrer, '^.*?://([^/?#]*)', 1, 's')), '') AS source,
+        CASE WHEN event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS gap FROM e),
+s AS (SELECT *, sum(gap) OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM g),
+v AS (SELECT *, count(*) OVER (PARTITION BY user_id, session) AS n FROM s
+      QUALIFY row_number() OVER (PARTITION BY user_id, session ORDER BY event_time, url, host NULLS LAST, source NULLS LAST) = 1)
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, host, source, count(*) AS visits, CAST(sum(n) AS BIGINT) AS hits,
+       count(*) FILTER (n = 1) AS single_hit_visits, count(DISTINCT user_id) AS visitors
+FROM v GROUP BY ALL"""

@@ -91,7 +91,8 @@ class PartitionedTable:
     """A Parquet table split by one column whose partitions are published one by one.
 
     ``schema`` holds the data columns; ``column`` (of type ``column_type``) is carried
-    by the folder names only.
+    by the folder names only. Within a partition the files may be split once more, by the
+    columns ``inner`` of ``schema``; readers that filter on these skip the other folders.
     """
 
     spark: SparkSession
@@ -99,6 +100,7 @@ class PartitionedTable:
     schema: T.StructType
     column: str
     column_type: T.DataType = T.IntegerType()
+    inner: tuple[str, ...] = ()
 
     def _ppath(self, value) -> str:
         return f"{self.path}/{self.column}={value}"
@@ -180,7 +182,7 @@ class PartitionedTable:
         target = self._ppath(value)
         remove_marker(self.spark, f"{target}/{MARKER}")
         out = guarded(df.select([f.name for f in self.schema.fields]), unique, domains)
-        out.write.mode("overwrite").parquet(target)
+        out.write.mode("overwrite").partitionBy(*self.inner).parquet(target)
         written = self.spark.read.schema(self.schema).parquet(target)
         for check in checks:
             check(written)

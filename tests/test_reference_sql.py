@@ -14,9 +14,10 @@ from compare import duck_rows, spark_rows
 from conftest import data_dir
 from dimfold.plans import web_warehouse
 
-PLANS = {"actors": "actors_sql", "web": "web_sql", "matches": "matches_sql", "games": "games", "web_warehouse": "web_warehouse", "web_users": "web_users"}
+PLANS = {"actors": "actors_sql", "web": "web_sql", "matches": "matches_sql", "games": "games", "web_warehouse": "web_warehouse", "web_users": "web_users", "players": "players",
+         "web_archive": "web_archive", "references": "references", "costars": "costars"}
 SEQUENTIAL = {"actor_dimension_yearly_load", "hosts_cumulated_daily_load", "host_activity_reduced_daily_load",
-              "host_activity_reduced_additive", "user_devices_cumulated_load"}
+              "host_activity_reduced_additive", "user_devices_cumulated_load", "player_career_daily_load", "web_events_archive_job"}
 # Loads a batch per day of arrival; tested on a few days below.
 BY_ARRIVAL = "web_warehouse_daily_job"
 
