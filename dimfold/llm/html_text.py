@@ -27,9 +27,13 @@ CONTAINERS = frozenset("html body main article section div table tbody tr td ul
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Containers that never hold an article's own text, by tag and by word of class or id.
 ASIDES = frozenset("nav header footer aside form menu dialog".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*"
-    r"|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*"
+          r"|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+ASIDE_WORDS = re.compile(rf"(?:^|[\s_-]){_WORDS}", re.I)
+# Inside an article a name must begin with such a word or name a part of the article: "share-bar" and "post-footer", but not "market-share".
+PART_WORDS = re.compile(rf"(?:^|\s)(?:(?:article|blog|content|entry|page|post|reader|site|story|user)[_-]+)*{_WORDS}", re.I)
+# These hold an article's data and pictures there, whatever they are called.
+FIGURES = frozenset("table tbody tr td dl figure".split())
 # Parts of names that tell how a page is laid out: these never name an aside ...
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]+\S*", re.I)
 # ... and these name either an aside or the wrapper of a page that has one.
@@ -52,9 +56,11 @@ class Block(NamedTuple):
     said: int
 
 
-def _named_aside(names: str) -> bool | None:
+def _named_aside(names: str, in_article: bool) -> bool | None:
     """Whether classes, id and role name an aside; None if they may also name a page's wrapper."""
     names = LAYOUT.sub(" ", names)
+    if in_article and not PART_WORDS.search(names):
+        return False
     if not ASIDE_WORDS.search(names):
         return False
     return True if ASIDE_WORDS.search(EITHER.sub(" ", names)) else None
@@ -96,8 +102,9 @@ def _blocks(page: str) -> list[Block]:
                 heading = tag == "h1" and not token["close"]
                 if tag in CONTAINERS and not token["close"]:
                     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(token["attributes"])} if token["attributes"] else {}
-                    of_page = tag in PAGE or tag == "article" and all(s[0] != "article" for s in stack)
-                    aside = tag in ASIDES or bool(names) and not of_page and _named_aside(" ".join(names.values()))
+                    in_article = any(s[0] == "article" for s in stack)
+                    own = tag in FIGURES if in_article else tag in PAGE or tag == "article"
+                    aside = tag in ASIDES or bool(names) and not own and _named_aside(" ".join(names.values()), in_article)
                     doubtful = stack[-1][3] if stack else ()
                     if aside is None:
                         doubtful, n_doubtful = (*doubtful, n_doubtful), n_doubtful + 1

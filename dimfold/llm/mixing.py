@@ -104,7 +104,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
               .withColumn("uses", F.col("passes") + (F.col("used") < F.col("room")).cast("int")).drop("used"))
     uses = whole.unionByName(ending).filter("uses > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("copy"))
     # Each pass has its own order of blocks, and the passes follow each other over the mixture.
-    place = F.pmod(F.col("block") * F.lit(389) + F.xxhash64("source", "copy"), F.lit(BLOCKS)) / BLOCKS
+    # An odd factor deals the blocks to places one to one, as their number is a power of two.
+    turn = F.xxhash64("source", "copy", F.lit(seed))
+    factor, shift = F.pmod(turn, F.lit(BLOCKS // 2)) * 2 + 1, F.pmod(F.shiftright(turn, 16), F.lit(BLOCKS))
+    place = F.pmod(F.col("block") * factor + shift, F.lit(BLOCKS)) / BLOCKS
     inside = F.pmod(F.xxhash64("id", "copy"), F.lit(1 << 20)) / (BLOCKS * float(1 << 20))
     length = F.least(F.lit(1.0), F.col("quota") / F.col("total") - F.col("copy"))
     position = (F.col("copy") + (place + inside) * length) * F.col("total") / F.col("quota")
