@@ -1,6 +1,6 @@
-"""Arena players over time: a career table kept current one day of matches at a time.
+"""Arena players: a career table kept current one day of matches at a time, and skill ratings.
 
-Two tables hold the state. ``player_days`` has each player's share of every day, partitioned
+Two tables hold the careers. ``player_days`` has each player's share of every day, partitioned
 by day; ``player_career`` holds the sums. A day that comes for the first time is added to the
 careers of its players. A day that comes again replaces its share, and the careers are summed
 anew from the shares, so that a corrected or repeated day never counts twice.
@@ -9,6 +9,7 @@ anew from the shares, so that a corrected or repeated day never counts twice.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.operators import merge
+from dimfold.operators.ratings import side_strengths
 from dimfold.plans.matches import unique_details
 from dimfold.session import run_folder
 from dimfold.sources.store import EditedTable, versioned
@@ -88,6 +90,19 @@ def player_career_daily_load(spark: SparkSession, root: str) -> DataFrame:
     return careers.load(read_input(spark, root, "match_details"), read_input(spark, root, "match_records"))
 
 
+def player_skill_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's rating by whom they won and lost against; 1500 is the mean, 400 more win ten times as often.
+
+    Players of one team form a side, and a player without a team is a side alone.
+    """
+    finished = read_input(spark, root, "match_records").filter("is_match_over").select("match_id")
+    rows = unique_details(read_input(spark, root, "match_details"), "team_id", "did_win").join(finished, "match_id")
+    side = F.struct("team_id", F.when(F.col("team_id").isNull(), F.col(PLAYER)).alias("alone"))
+    results = rows.select(F.col("match_id").alias("match"), side.alias("side"), F.col(PLAYER).alias("player"), F.coalesce(F.col("did_win") == 1, F.lit(False)).alias("won"))
+    strengths = side_strengths(results, run_folder(spark, "player_skill_ratings"))
+    return strengths.select(F.col("player").alias(PLAYER), "matches", (1500 + 400 / math.log(10) * F.col("strength")).alias("skill_rating"))
+
+
 PLAYER_CAREER_DAILY_LOAD_SQL = """
 SELECT player_gamertag, count(*) AS games, count(*) FILTER (did_win = 1) AS wins,
        CAST(coalesce(sum(player_total_kills), 0) AS BIGINT) AS kills, CAST(coalesce(sum(player_total_deaths), 0) AS BIGINT) AS deaths,
