@@ -30,9 +30,8 @@ def side_strengths(results: DataFrame, path: str, tolerance: float = 1e-9) -> Da
     with a single side are ignored; a player occurs once in a match.
 
     The sum of losses is minimised by Newton's method, whose linear systems are solved by
-    conjugate gradients. The matches are summed up per player in each of these steps, about
-    thirty in all, and no more than a few sums reach the driver. Every step is written below
-    ``path``. The search ends when the gradient is at most ``tolerance`` long; the strengths
+    conjugate gradients. Each of these steps, some dozens in all, sums the matches up per player
+    and brings no more than a few sums to the driver. Every step is written below ``path``. The search ends when the gradient is at most ``tolerance`` long; the strengths
     are then no further than that from the exact ones.
     """
     spark, steps = results.sparkSession, iter(range(1 << 30))
