@@ -371,10 +371,10 @@ def match_analytics_job(spark: SparkSession, root: str) -> DataFrame:
         medals, maps = table(spark, root, "medals"), maps_lookup(spark, root)
         ks_ids = medals.filter(F.col("name") == KILLING_SPREE).select("medal_id").distinct()
         # mp and m share their bucketing on match_id: a sort-merge join with no exchange.
-        aw = mp.join(F.broadcast(ks_ids), "medal_id", "left_semi").distinct()
+        aw = mp.join(joins.fixed(ks_ids), "medal_id", "left_semi").distinct()
         with_map = (aw.hint("merge").alias("a").join(m.alias("m"), F.col("a.match_id") == F.col("m.match_id"))
                     .select("m.mapid"))
-        named = with_map.join(F.broadcast(maps.select("mapid", F.col("name").alias("map_name"))), "mapid")
+        named = with_map.join(joins.fixed(maps.select("mapid", F.col("name").alias("map_name"))), "mapid")
         sprees = named.groupBy("map_name").agg(F.count(F.lit(1)).alias("killing_sprees"))
         plays_pl = m.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("times_played"))
         plays_map = m.groupBy("mapid").agg(F.count(F.lit(1)).alias("times_played"))

@@ -50,7 +50,8 @@ def stage_by_day(reduced_rows: DataFrame, path: str) -> str:
     filtering the raw events per day would read every row group whose time range
     overlaps the day, which late rows make many times the table.
     """
-    reduced_rows.write.mode("overwrite").partitionBy("activity_date").parquet(path)
+    # Gathered by day, or else every task would leave a file for each day.
+    reduced_rows.hint("rebalance", F.col("activity_date")).write.mode("overwrite").partitionBy("activity_date").parquet(path)
     return path
 
 
