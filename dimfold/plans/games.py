@@ -7,7 +7,7 @@ is the one kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,17 +34,22 @@ def game_details_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 def player_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Games of every two players with or against each other, and the points of each.
 
-    Players meet within a game, whose few dozen lines are joined with themselves. The pairs of
-    one game are summed where the join made them, before they are shuffled by players.
+    Players meet within a game, whose few dozen lines are joined with themselves. All lines of
+    a game are brought together once. The pairs are then summed by players alone, which keeps
+    no more sums than there are pairs of players, however many games they played.
     """
-    lines = dedup.keep_first(read_input(spark, root, "game_details"), GRAIN, "id").filter("min IS NOT NULL").select(*GRAIN, "pts")
-    a, b = (lines.select("game_id", *[F.col(c).alias(f"{c}_{side}") for c in ("team_id", "player_id", "pts")]) for side in "ab")
+    lines = dedup.keep_first(read_input(spark, root, "game_details").select("id", *GRAIN, "min", "pts").repartition("game_id"), GRAIN, "id").filter("min IS NOT NULL")
+    # A player with lines for several teams in one game can meet the same player there more than once.
+    lines = lines.select(*GRAIN, "pts", (F.count(F.lit(1)).over(Window.partitionBy("game_id", "player_id")) > 1).alias("many"))
+    a, b = (lines.select("game_id", *[F.col(c).alias(f"{c}_{side}") for c in ("team_id", "player_id", "pts", "many")]) for side in "ab")
     relation = F.when(F.col("team_id_a") == F.col("team_id_b"), "teammates").otherwise("opponents").alias("relation")
-    met = a.join(b, "game_id").filter("player_id_a < player_id_b")
-    points = [F.coalesce(F.sum(f"pts_{side}"), F.lit(0)).alias(f"points_{side}") for side in "ab"]
-    pair = ["player_a", "player_b", "relation"]
-    games = met.groupBy("game_id", F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"), relation).agg(*points)
-    return games.groupBy(*pair).agg(F.count(F.lit(1)).alias("games"), F.sum("points_a").alias("points_a"), F.sum("points_b").alias("points_b"))
+    pair, points = ["player_a", "player_b", "relation"], ["points_a", "points_b"]
+    met = a.join(b, "game_id").filter("player_id_a < player_id_b").select(
+        "game_id", F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"), relation,
+        F.col("pts_a").cast("long").alias("points_a"), F.col("pts_b").cast("long").alias("points_b"), (F.col("many_a") | F.col("many_b")).alias("many"))
+    repeated = met.filter("many").groupBy("game_id", *pair).agg(*[F.sum(c).alias(c) for c in points])
+    games = met.filter("NOT many").select(*pair, *points).unionByName(repeated.select(*pair, *points))
+    return games.groupBy(*pair).agg(F.count(F.lit(1)).alias("games"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in points])
 
 
 GAME_RESULTS = T.StructType([T.StructField(c, T.LongType()) for c in ("game_id", "team_a", "team_b", "points_a", "points_b")])

@@ -1,12 +1,15 @@
 """Store semantics (publish, guard, resume) and physical plan properties."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import data_dir
 from dimfold.operators import joins, merge
 from dimfold.operators.checks import ConstraintError
-from dimfold.plans import actors, matches, web
+from dimfold.plans import actors, games, matches, web
 from dimfold.session import conf
 from dimfold.sources.store import PartitionedTable, versioned
 
@@ -64,6 +67,17 @@ def test_bucketed_fanout_join_has_no_exchange(spark):
     assert "SortMergeJoin" in text and "Exchange" not in text
 
 
+def test_matchups_bring_the_lines_of_a_game_together_once(spark, tmp_path):
+    # Player 1 has lines for three teams in game 7.
+    lines = [(1, 7, 10, 1, 5), (2, 7, 20, 1, 3), (3, 7, 30, 1, None), (4, 7, 10, 2, 4), (5, 8, 10, 1, 6), (6, 8, 20, 2, None), (7, 8, 20, 2, 9)]
+    given = spark.createDataFrame(lines, "id long, game_id long, team_id long, player_id long, pts int").withColumn("min", F.lit("12:00"))
+    given.write.parquet(f"{tmp_path}/game_details.parquet")
+    met = games.player_matchups(spark, str(tmp_path))
+    assert {tuple(r) for r in met.collect()} == {(1, 2, "teammates", 1, 5, 4), (1, 2, "opponents", 2, 9, 8)}
+    dealt = re.findall(r"hashpartitioning\((game_id[^)]*)\)", plan_text(games.player_matchups(spark, str(tmp_path))))
+    assert dealt and all("player" not in keys and "team" not in keys for keys in dealt)
+
+
 def test_lookups_broadcast_checked_dimensions(spark):
     df = matches.medals_maps_by_name(spark, data_dir("sf0.001"))
     assert "BroadcastHashJoin" in plan_text(df)
