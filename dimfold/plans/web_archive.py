@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.functions.dates import in_days
 from dimfold.plans.web import web_events
 from dimfold.session import run_folder
-from dimfold.sources.store import PartitionedTable
+from dimfold.sources.store import PartitionedTable, exists
 from dimfold.sources.tables import INPUT_SCHEMAS
 
 HIT = INPUT_SCHEMAS["web_events"]
@@ -36,14 +35,21 @@ def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
 def load_batches(events: DataFrame, archive: PartitionedTable, again: Iterable[dt.date] = ()) -> None:
     """Archive every date of arrival not yet loaded, in order, and those in ``again`` once more.
 
-    ``events`` come in order of arrival, so the filter of a batch skips all other parts of the file.
+    One pass lays the hits out by date of arrival, so each batch reads its own hits only,
+    in whatever order ``events`` are stored.
     """
-    done = set(archive.published()) - {day.isoformat() for day in again}
+    spark, done = events.sparkSession, set(archive.published()) - {day.isoformat() for day in again}
     arrived = {r[0] for r in events.select(F.to_date("received_at")).distinct().collect()} | set(again)
-    for day in sorted(arrived):
-        if day.isoformat() not in done:
-            batch = events.filter(in_days(F.col("received_at"), day, day)).groupBy(*HIT.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))
-            archive.write(batch.withColumn("event_date", F.to_date("event_time")).hint("rebalance", F.col("event_date")), day)
+    due = [day for day in sorted(arrived) if day.isoformat() not in done]
+    staged = run_folder(spark, "archive_arrivals")
+    if due:
+        (events.withColumn("received_on", F.to_date("received_at")).filter(F.col("received_on").isin(due)).hint("rebalance", F.col("received_on"))
+         .write.partitionBy("received_on").parquet(staged))
+    for day in due:
+        folder = f"{staged}/received_on={day.isoformat()}"
+        hits = spark.read.schema(HIT).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], HIT)
+        batch = hits.groupBy(*HIT.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))
+        archive.write(batch.withColumn("event_date", F.to_date("event_time")).hint("rebalance", F.col("event_date")), day)
 
 
 def archived_days(archive: PartitionedTable) -> DataFrame:

@@ -74,6 +74,15 @@ def test_archive_resumes_and_keeps_other_days(spark, tmp_path, monkeypatch):
     assert sum(r.hits + r.replays for r in web_archive.archived_days(archive).collect()) == ev.count()
 
 
+def test_archive_batches_read_their_own_hits_only(spark, tmp_path, monkeypatch):
+    ev = events(spark, WEB_ROWS).withColumn("received_at", F.expr("timestamp_ntz '2023-03-01' + make_interval(0, 0, 0, int(substring(url, 3)) % 3)"))
+    archive, write, read = web_archive.archive_table(spark, str(tmp_path)), web_archive.PartitionedTable.write, {}
+    monkeypatch.setattr(web_archive.PartitionedTable, "write", lambda self, df, value, **more: (read.update({value: df.inputFiles()}), write(self, df, value, **more)))
+    web_archive.load_batches(ev, archive, again=[dt.date(2023, 3, 9)])
+    assert read.pop(dt.date(2023, 3, 9)) == [] and len(read) == 3
+    assert all(files and all(f"received_on={day}/" in f for f in files) for day, files in read.items())
+
+
 def test_rows_with_broken_references_are_set_aside_once(spark, tmp_path):
     awards = spark.createDataFrame([("m1", "a", 1), ("m1", "a", 1), ("m9", "a", 9), ("m1", "A", 1), ("m1", "a", None)], "match_id string, player_gamertag string, medal_id long")
     tables = {"match_records": spark.createDataFrame([("m1",)], "match_id string"), "medals": spark.createDataFrame([(1,), (1,)], "medal_id long"),
