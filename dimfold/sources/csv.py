@@ -3,7 +3,8 @@
 The header must list exactly the expected columns in order; a file whose header
 differs is rejected before any data is read. Types come from the declared schema,
 never from inference, so 64-bit ids keep their exact values and a run does not pay
-for an extra pass over the data. Quoted fields may hold commas, quotes and newlines.
+for type inference. Quoted fields may hold commas, quotes and newlines. Where no field holds
+a newline, large files are split over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 # Stands for a quoted empty string while reading, which an unquoted empty field (NULL) is not.
 QUOTED_EMPTY = "\u0001"
 OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
+    "header": "true", "sep": ",", "quote": '"', "escape": '"',
     "nullValue": "", "emptyValue": QUOTED_EMPTY, "mode": "FAILFAST",
     # Check the header of every file.
     "enforceSchema": "false", "columnPruning": "false",
@@ -37,12 +38,20 @@ def header_fields(spark: SparkSession, path: str) -> list[str]:
     return next(pycsv.reader([first[0][0]]))
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field at ``path`` spans lines: its first line then has an odd number of quotes."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return bool(spark.read.text(path).agg(F.bool_or(quotes % 2 == 1)).first()[0])
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV at ``path`` whose header must equal ``schema``'s column names."""
     found = header_fields(spark, path)
     if found != schema.fieldNames():
         raise HeaderError(f"{path}: header {found} differs from {schema.fieldNames()}")
-    reader = spark.read.schema(schema)
+    # Only a file whose records are its lines can be cut anywhere.
+    reader = spark.read.schema(schema).option("multiLine", holds_line_breaks(spark, path))
     for k, v in OPTIONS.items():
         reader = reader.option(k, v)
     rows = reader.csv(path)

@@ -5,6 +5,7 @@ All rows are made up for the tests."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.plans import actors, web
@@ -78,6 +79,18 @@ def test_csv_reader_keeps_empty_strings_and_nulls_apart(spark, tmp_path):
     assert sorted(map(tuple, read_checked(spark, str(tmp_path), CSV_SCHEMA).collect()), key=str) == [(1, ""), (2, None), (None, "two\nlines")]
 
 
+def test_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    lines = [f'{i},"a ""quoted"", text"' for i in range(2_000)]
+    for name, more in {"lines": [], "breaks": ['-1,"two', 'lines"']}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.csv").write_text("\n".join(["a,b", *lines, *more]) + "\n")
+    with conf(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        whole, broken = (read_checked(spark, str(tmp_path / name), CSV_SCHEMA) for name in ("lines", "breaks"))
+        assert whole.select(F.spark_partition_id()).distinct().count() > 1
+        assert {tuple(r) for r in whole.collect()} == {(i, 'a "quoted", text') for i in range(2_000)}
+        assert broken.count() == 2_001 and broken.filter("a = -1").first().b == "two\nlines"
+
+
 def test_csv_reader_rejects_wrong_values_and_headers(spark, tmp_path):
     (tmp_path / "text").mkdir()
     (tmp_path / "text" / "x.csv").write_text("a,b\nno number,x\n")
