@@ -7,8 +7,8 @@ so every change of a stateful table is written as a new immutable partition:
     {root}/hosts_cumulated/v=20230105/part-*.parquet  a version of the whole table
 
 A partition counts only once its ``_PUBLISHED`` marker exists. The marker is written
-after the data files are committed and after the caller's checks pass on the written
-files, so a writer that dies half way, or data that breaks a constraint, leaves
+after the data files are committed and after unique keys and the caller's checks pass on
+the written files, so a writer that dies half way, or data that breaks a constraint, leaves
 nothing a reader picks up. Rewriting a partition replaces it, which makes reruns
 harmless, and the published partitions tell a restarted job where to resume.
 """
@@ -18,10 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimfold.operators.checks import ConstraintError
+
 MARKER = "_PUBLISHED"
 # Up to so many partitions are written without gathering their rows first.
 FEW = 3
@@ -31,25 +33,28 @@ def guarded(df: DataFrame, unique: list[str] | None = None, domains: dict[str, l
     """``df`` with assertions evaluated by the job that writes it.
 
     A row whose ``domains`` column holds a value outside its labels, or whose
-    ``unique`` key is NULL or shared with another row, makes the task fail with
-    ``raise_error``, so the write fails and the partition is never published. The key
-    count is a window over the key, which reuses the partitioning of a preceding join
-    or aggregate on that key instead of adding a shuffle.
+    ``unique`` key holds a NULL, makes the task fail with ``raise_error``, so the write
+    fails and the partition is never published. Whether a key is shared with another row
+    is found on the written files (``check_unique``).
     """
     for c, labels in (domains or {}).items():
         ok = F.col(c).isNull() | F.col(c).isin(*labels)
         df = df.withColumn(c, F.when(ok, F.col(c)).otherwise(F.raise_error(F.concat(F.lit(f"{c} outside {labels}: "), F.col(c)))))
     if unique:
-        cols = df.columns
-        df = df.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*unique)))
-        bad = F.col("__key_rows") > 1
-        for k in unique:
-            bad = bad | F.col(k).isNull()
-        df = df.filter(F.when(bad, F.raise_error(F.lit(f"key {unique} is not unique or holds NULL"))).otherwise(F.lit(True)))
-        df = df.select(*cols)
+        missing = F.greatest(*[F.col(k).isNull() for k in unique], F.lit(False))
+        df = df.filter(F.when(missing, F.raise_error(F.lit(f"key {unique} holds NULL"))).otherwise(F.lit(True)))
     return df
 
 
+def check_unique(written: DataFrame, unique: list[str] | None) -> None:
+    """An error when two rows of the ``written`` files share a key.
+
+    Only the key columns are read and shuffled, however wide the rows are.
+    """
+    if unique and (written.groupBy(*unique).count().agg(F.max("count")).first()[0] or 0) > 1:
+        raise ConstraintError(f"key {unique} is not unique")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -175,15 +180,16 @@ class PartitionedTable:
               domains: dict[str, list[str]] | None = None, note: str = "") -> DataFrame:
         """Write ``df`` as partition ``value``, check it, publish it with ``note`` and return it.
 
-        ``unique`` and ``domains`` are asserted inside the write job (see ``guarded``);
-        ``checks`` run afterwards on the written files, so they see exactly what readers
-        will see. The returned DataFrame reads the files and carries no lineage.
+        ``domains`` and filled keys are asserted inside the write job (see ``guarded``);
+        unique keys and ``checks`` afterwards on the written files, so they see exactly what
+        readers will see. The returned DataFrame reads the files and carries no lineage.
         """
         target = self._ppath(value)
         remove_marker(self.spark, f"{target}/{MARKER}")
         out = guarded(df.select([f.name for f in self.schema.fields]), unique, domains)
         out.write.mode("overwrite").partitionBy(*self.inner).parquet(target)
         written = self.spark.read.schema(self.schema).parquet(target)
+        check_unique(written, unique)
         for check in checks:
             check(written)
         write_marker(self.spark, f"{target}/{MARKER}", note)
@@ -206,6 +212,7 @@ class PartitionedTable:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.column).parquet(self.path))
         written = self.read_unpublished(values)
+        check_unique(written, unique)
         for check in checks:
             check(written)
         for v in values:
@@ -254,16 +261,24 @@ class EditedTable:
             found[value] = max(found.get(value, 0), int(edition.getName().split("=", 1)[1]))
         return found
 
-    def read(self, values: Iterable | None = None) -> DataFrame:
-        """Rows of the given partitions (all by default) in their present editions, in one scan."""
-        chosen = None if values is None else {str(v) for v in values}
-        paths = [f"{self.path}/{self.column}={value}/v={edition}" for value, edition in sorted(self.editions().items()) if chosen is None or value in chosen]
+    def _next_edition(self) -> int:
+        """A number above all editions, also above those that were written but never published."""
+        fs, p = _fs(self.spark, f"{self.path}/{self.column}=*/v=*")
+        return 1 + max((int(status.getPath().getName().split("=", 1)[1]) for status in fs.globStatus(p) or []), default=0)
+
+    def _read_editions(self, editions: Iterable[tuple[str, int]]) -> DataFrame:
+        paths = [f"{self.path}/{self.column}={value}/v={edition}" for value, edition in editions]
         schema = T.StructType([*self.schema.fields, T.StructField(self.column, self.column_type)])
         if not paths:
             return self.spark.createDataFrame([], schema)
         stored = T.StructType([*schema.fields, T.StructField("v", T.LongType())])
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths).drop("v")
 
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """Rows of the given partitions (all by default) in their present editions, in one scan."""
+        chosen = None if values is None else {str(v) for v in values}
+        return self._read_editions((value, edition) for value, edition in sorted(self.editions().items()) if chosen is None or value in chosen)
+
     def write(self, df: DataFrame, values: Iterable, unique: list[str] | None = None, domains: dict[str, list[str]] | None = None, note: str = "") -> None:
         """Write and publish the next edition of the partitions ``values`` in one job.
 
@@ -271,11 +286,13 @@ class EditedTable:
         without rows becomes an empty partition.
         """
         values = [str(v) for v in values]
-        edition = 1 + max(self.editions().values(), default=0)
+        edition = self._next_edition()
         out = guarded(df.select(*self.schema.fieldNames(), self.column), unique, domains).withColumn("v", F.lit(edition))
         if len(values) > FEW:
             # Gathered by partition, rows of many partitions do not leave every task with a file for each.
             out = out.hint("rebalance", F.col(self.column))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.column, "v").parquet(self.path)
+        if unique:
+            check_unique(self._read_editions((value, edition) for value in values if exists(self.spark, f"{self.path}/{self.column}={value}/v={edition}")), unique)
         for value in values:
             write_marker(self.spark, f"{self.path}/{self.column}={value}/v={edition}/{MARKER}", note)

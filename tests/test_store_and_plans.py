@@ -11,7 +11,7 @@ from dimfold.operators import joins, merge
 from dimfold.operators.checks import ConstraintError
 from dimfold.plans import actors, games, matches, web
 from dimfold.session import conf
-from dimfold.sources.store import PartitionedTable, versioned
+from dimfold.sources.store import EditedTable, PartitionedTable, guarded, versioned
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("c", T.StringType())])
 
@@ -27,6 +27,21 @@ def test_guard_failure_publishes_nothing(spark, tmp_path):
     assert t.read_one(t.latest()).count() == 1
 
 
+def test_unique_keys_are_checked_without_moving_whole_rows(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "x"), ("b", "x")], SCHEMA)
+    assert "Window" not in plan_text(guarded(rows, ["k"])) and "Exchange" not in plan_text(guarded(rows, ["k"]))
+    table = EditedTable(spark, str(tmp_path / "e"), SCHEMA, "year", T.IntegerType())
+    table.write(rows.withColumn("year", F.lit(2020)), [2020], unique=["k", "year"])
+    with pytest.raises(ConstraintError):
+        table.write(rows.union(rows).withColumn("year", F.lit(2021)), [2020, 2021], unique=["k", "year"])
+    with pytest.raises(Exception):
+        table.write(spark.createDataFrame([(None, "x", 2020)], "k string, c string, year int"), [2020], unique=["k", "year"])
+    assert table.read().count() == 2
+    # Rows that were written but failed the check do not come back with the next edition.
+    table.write(rows.withColumn("year", F.lit(2020)), [2020, 2021], unique=["k", "year"])
+    assert sorted(map(tuple, table.read().collect())) == [("a", "x", 2020), ("b", "x", 2020)]
+
+
 def test_upsert_and_delete_by_key(spark):
     stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
     batch = spark.createDataFrame([(2, "new"), (3, "d")], "k int, v string")
