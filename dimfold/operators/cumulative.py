@@ -7,7 +7,8 @@ Shuffle plan: facts are deduplicated and rolled up per (entity, period) with par
 aggregation, so a hot entity is spread over its periods before any per-entity step.
 The backfill then needs one more shuffle on the entity for its running window; the
 periods without facts are generated in place by ``explode(sequence)`` rather than by
-joining a spine, which would shuffle again.
+joining a spine, which would shuffle again. Snapshots are many times larger than their
+facts, so the number of tasks that build them follows from the number of facts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import types as T
 from dimfold.functions.arrays import concat_safe
 from dimfold.functions.classes import QUALITY_BANDS, quality_class
 
+# Facts from which one task builds all snapshots.
+TASK_FACTS = 25_000
+
 
 @dataclass(frozen=True)
 class CumulativeSpec:
@@ -84,7 +88,11 @@ def cumulative_backfill(facts: DataFrame, first: int, last: int, spec: Cumulativ
     period and kept.
     """
     s = spec
-    roll = period_rollup(facts.filter(F.col(s.period).between(first, last)), s, with_items)
+    facts = facts.filter(F.col(s.period).between(first, last))
+    roll = period_rollup(facts, s, with_items)
+    tasks = -(-facts.count() // TASK_FACTS) if with_items else 1
+    if tasks > 1:
+        roll = roll.repartition(max(tasks, facts.sparkSession.sparkContext.defaultParallelism), s.key)
     w = Window.partitionBy(s.key).orderBy(s.period)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [

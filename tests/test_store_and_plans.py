@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import data_dir
-from dimfold.operators import joins, merge
+from dimfold.operators import cumulative, joins, merge
 from dimfold.operators.checks import ConstraintError
 from dimfold.plans import actors, games, matches, web
 from dimfold.session import conf
@@ -42,6 +42,13 @@ def test_unique_keys_are_checked_without_moving_whole_rows(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [("a", "x", 2020), ("b", "x", 2020)]
 
 
+def test_tasks_that_build_snapshots_follow_from_the_facts(spark, monkeypatch):
+    films = spark.createDataFrame([(f"n{i}", f"a{i}", "f", 2000, 1, None, f"f{i}") for i in range(90)], actors.INPUT_SCHEMAS["actor_films"])
+    monkeypatch.setattr(cumulative, "TASK_FACTS", 3)
+    snapshots = actors.snapshots(films, 2000, 2001)
+    assert snapshots.rdd.getNumPartitions() == 30 and snapshots.count() == 180
+
+
 def test_upsert_and_delete_by_key(spark):
     stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
     batch = spark.createDataFrame([(2, "new"), (3, "d")], "k int, v string")
