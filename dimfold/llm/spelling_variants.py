@@ -22,7 +22,9 @@ from dimfold.llm.stored import stored
 
 # Latin letters by their number; A-Z count as a-z, all else parts words.
 _LETTERS = bytes(c + 0x20 if 0x41 <= c <= 0x5A else c if 0x61 <= c <= 0x7A or c >= 0xC0 else 0x20 for c in range(256))
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
+# Texts turned into Python strings at a time.
+HELD_TEXTS = 500
 TILE_WORDS = 2_048
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -43,10 +45,11 @@ def _count_words(batches: Iterator[pa.RecordBatch], min_letters: int) -> Iterato
         return out
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(latin_words(text))
-            if len(counts) > HELD_WORDS:
-                yield passed_on()
+        for start in range(0, batch.num_rows, HELD_TEXTS):
+            for text in batch.column(0).slice(start, HELD_TEXTS).to_pylist():
+                counts.update(latin_words(text))
+                if len(counts) > HELD_WORDS:
+                    yield passed_on()
     yield passed_on()
 
 
