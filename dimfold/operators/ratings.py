@@ -14,6 +14,14 @@ def _lead(strength: str) -> Column:
     return own / F.col("n") - (F.sum(strength).over(Window.partitionBy(*MATCH)) - own) / F.col("n_others")
 
 
+def _with(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``rows`` with the ``state`` of their players, gathered by match for the sums over sides.
+
+    Both are shuffled by player: players grow with the matches, so they are never broadcast.
+    """
+    return rows.join(state.hint("shuffle_hash"), "player").repartition("match")
+
+
 def _per_player(rows: DataFrame) -> DataFrame:
     """What a ``force`` on the lead of each row's side does to every player in the match, summed per player."""
     others = F.col("force") / F.col("n_others")
@@ -31,8 +39,10 @@ def side_strengths(results: DataFrame, path: str, tolerance: float = 1e-9) -> Da
 
     The sum of losses is minimised by Newton's method, whose linear systems are solved by
     conjugate gradients. Each of these steps, some dozens in all, sums the matches up per player
-    and brings no more than a few sums to the driver. Every step is written below ``path``. The search ends when the gradient is at most ``tolerance`` long; the strengths
-    are then no further than that from the exact ones.
+    and brings no more than a few sums to the driver. Matches, sides and players are numbered
+    first, which keeps the rows that every step shuffles short. Every step is written below ``path``.
+    The search ends when the gradient is at most ``tolerance`` long; the strengths are then no
+    further than that from the exact ones.
     """
     spark, steps = results.sparkSession, iter(range(1 << 30))
 
@@ -41,8 +51,17 @@ def side_strengths(results: DataFrame, path: str, tolerance: float = 1e-9) -> Da
         df.write.parquet(target)
         return spark.read.schema(df.schema).parquet(target)
 
+    def numbered(column: str) -> DataFrame:
+        return saved(results.select(F.col(column).alias("name")).distinct().withColumn("number", F.monotonically_increasing_id())).hint("merge")
+
+    matches, names = numbered("match"), numbered("player")
+    by_match = results.join(matches, results["match"].eqNullSafe(matches["name"])).select(
+        F.col("number").alias("match"), F.dense_rank().over(Window.partitionBy("number").orderBy("side")).alias("side"), "player", "won")
+    results = by_match.join(names, by_match["player"] == names["name"], "left").select("match", "side", F.col("number").alias("player"), "won")
+
     n, won = F.count(F.lit(1)).over(Window.partitionBy(*SIDE)), F.avg(F.col("won").cast("double")).over(Window.partitionBy(*SIDE))
-    rows = saved(results.select("match", "side", "player", n.alias("n"), (F.count(F.lit(1)).over(Window.partitionBy(*MATCH)) - n).alias("n_others"), won.alias("won")).filter("n_others > 0"))
+    # In this order the rows of a player lie together, so that their values compress when shuffled.
+    rows = saved(results.select("match", "side", "player", n.alias("n"), (F.count(F.lit(1)).over(Window.partitionBy(*MATCH)) - n).alias("n_others"), won.alias("won")).filter("n_others > 0").orderBy("player", "match"))
     # The curvature of each player's own strength where all sides are even scales the steps.
     even = 0.25 * F.col("n") / F.col("n_others") ** 2
     curved = rows.select("player", (0.25 / F.col("n") + F.sum(even / F.col("n")).over(Window.partitionBy(*MATCH)) - even).alias("c"))
@@ -50,8 +69,8 @@ def side_strengths(results: DataFrame, path: str, tolerance: float = 1e-9) -> Da
 
     def slope(at: DataFrame) -> tuple[DataFrame, float]:
         """``at`` with the direction of descent, and the length of the gradient."""
-        force = rows.join(at.select("player", "strength"), "player").withColumn("force", 1 / (1 + F.exp(-_lead("strength"))) - F.col("won"))
-        found = saved(at.join(_per_player(force), "player").select("player", "matches", "scale", "strength", (-F.col("pull") - F.col("strength")).alias("rest")))
+        force = _with(rows, at.select("player", "strength")).withColumn("force", 1 / (1 + F.exp(-_lead("strength"))) - F.col("won"))
+        found = saved(at.join(_per_player(force).hint("shuffle_hash"), "player").select("player", "matches", "scale", "strength", (-F.col("pull") - F.col("strength")).alias("rest")))
         return found, found.agg(F.sqrt(F.coalesce(F.sum(F.col("rest") ** 2), F.lit(0.0)))).first()[0]
 
     here, length = slope(players.withColumn("strength", F.lit(0.0)))
@@ -67,7 +86,7 @@ def side_strengths(results: DataFrame, path: str, tolerance: float = 1e-9) -> Da
         if length >= start:
             break
         here = there
-    return here.select("player", "matches", "strength")
+    return here.join(names, here["player"] == names["number"]).select(names["name"].alias("player"), "matches", "strength")
 
 
 def newton_step(rows: DataFrame, here: DataFrame, accuracy: float, saved) -> DataFrame:
@@ -75,9 +94,9 @@ def newton_step(rows: DataFrame, here: DataFrame, accuracy: float, saved) -> Dat
     state = here.withColumns({"step": F.lit(0.0), "way": F.col("rest") / F.col("scale")})
     first = None
     while True:
-        leads = rows.join(state.select("player", "strength", "way"), "player").select("*", _lead("strength").alias("x"), _lead("way").alias("dx"))
+        leads = _with(rows, state.select("player", "strength", "way")).select("*", _lead("strength").alias("x"), _lead("way").alias("dx"))
         bent = _per_player(leads.withColumn("force", F.col("dx") / (2 + F.exp("x") + F.exp(-F.col("x")))))
-        state = saved(state.join(bent, "player").withColumn("bent", F.col("pull") + F.col("way")).drop("pull"))
+        state = saved(state.join(bent.hint("shuffle_hash"), "player").withColumn("bent", F.col("pull") + F.col("way")).drop("pull"))
         rest, bend, scale = F.col("rest"), F.col("bent"), F.col("scale")
         slope, along, mixed, square = state.agg(F.sum(rest * rest / scale), F.sum(F.col("way") * bend), F.sum(rest * bend / scale), F.sum(bend * bend / scale)).first()
         by = slope / along

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from dimfold.operators.ratings import side_strengths
+from dimfold.operators.ratings import newton_step, side_strengths
 from dimfold.plans import players
 from dimfold.sources.tables import read_input
 
@@ -46,6 +46,20 @@ def test_strengths_of_uneven_sides(spark, tmp_path):
     assert side_strengths(results.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_steps_broadcast_no_players(spark, tmp_path):
+    plans = []
+
+    def saved(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.parquet(f"{tmp_path}/{len(plans)}")
+        return spark.read.parquet(f"{tmp_path}/{len(plans)}")
+
+    rows = saved(spark.createDataFrame([(1, 1, 1, 1, 1), (1, 2, 2, 1, 1)], "match long, side int, player long, n long, n_others long"))
+    here = saved(spark.createDataFrame([(1, 1, 1.5, 0.0, 0.5), (2, 1, 1.5, 0.0, -0.5)], "player long, matches long, scale double, strength double, rest double"))
+    assert newton_step(rows, here, 0.1, saved).count() == 2
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_ratings_of_the_match_tables(spark):
     root = data_dir("sf0.001")
     over = {r.match_id for r in read_input(spark, root, "match_records").filter("is_match_over").collect()}
