@@ -3,16 +3,19 @@
 ``user_devices_cumulated`` and ``hosts_cumulated`` are versioned as wholes;
 ``host_activity_reduced`` has editions per month, so a load rewrites only the months whose
 days it changes. Hits arrive up to days late, and a day's distinct visitors cannot be added
-up over batches. So the job also keeps the hits per date, host, user and batch, and counts
-every date that a batch touches anew from them. The hits of one arrival date do not change. Nothing is added to a stored value, which
-makes it harmless to load a batch twice.
+up over batches, unless each visitor counts only in the first batch that brings them. So the
+job also keeps the hits per date, host, user and batch, finds those firsts for all waiting
+batches in one pass, and sums every date that a batch touches anew. The hits of one arrival
+date do not change. Nothing is added to a stored value, which makes it harmless to load a
+batch twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +28,8 @@ from dimfold.sources.tables import INPUT_SCHEMAS, USER_DEVICES_CUMULATED, read_i
 HIT = T.StructType([f for f in INPUT_SCHEMAS["web_events"].fields if f.name in ("user_id", "device_id", "browser_type", "host", "event_time")])
 USER_HITS = T.StructType([T.StructField("host", T.StringType()), T.StructField("user_id", T.LongType()), T.StructField("hits", T.LongType()),
                           T.StructField("activity_date", T.DateType()), T.StructField("batch", T.DateType())])
+BATCH_COUNTS = T.StructType([T.StructField("host", T.StringType()), T.StructField("batch", T.DateType()), T.StructField("hits", T.LongType()),
+                             T.StructField("visitors", T.LongType()), T.StructField("activity_date", T.DateType())])
 
 
 # The note of a table's empty first version; later ones carry the batch they loaded.
@@ -50,18 +55,37 @@ class WebWarehouse:
     def _write_months(self, rows: DataFrame, months: list[dt.date]) -> None:
         self.reduced.write(rows, months, unique=["month", "host"])
 
-    def load(self, hits: DataFrame, batch: dt.date, dates: list[dt.date], counted: list[dt.date], window: tuple[str, str] = web.JANUARY) -> None:
+    def _dates(self, path: str, schema: T.StructType, dates: Iterable[dt.date]) -> DataFrame | None:
+        """Rows of the given dates in a folder laid out by ``activity_date``; None if there are none."""
+        present = set(list_children(self.spark, path))
+        folders = [f"{path}/activity_date={d}" for d in dates if f"activity_date={d}" in present]
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else None
+
+    def count_batches(self, dates: Iterable[dt.date], loaded: list[dt.date], waiting: list[dt.date]) -> str:
+        """Hits and new visitors per host, date and batch, for ``dates``; the folder that holds them.
+
+        A visitor of a host and date is new in the first batch with a hit of theirs, where the
+        ``loaded`` batches come before those ``waiting``. Summed over the batches loaded
+        at any moment, they are the distinct visitors.
+        """
+        path = run_folder(self.spark, "web_batch_counts")
+        known = self._dates(self.user_hits, USER_HITS, dates)
+        if known is not None:
+            order = Window.partitionBy("host", "activity_date", "user_id").orderBy(F.col("batch").isin(loaded).desc(), "batch")
+            firsts = known.filter(F.col("batch").isin(loaded + waiting)).withColumn("nth", F.row_number().over(order))
+            counts = firsts.groupBy("host", "activity_date", "batch").agg(F.sum("hits").alias("hits"), F.count_if(F.col("nth") == 1).alias("visitors"))
+            counts.hint("rebalance", F.col("activity_date")).write.partitionBy("activity_date").parquet(path)
+        return path
+
+    def load(self, hits: DataFrame, batch: dt.date, dates: list[dt.date], counted: list[dt.date], counts: str, window: tuple[str, str] = web.JANUARY) -> None:
         """Bring one batch of hits, which happened on ``dates``, into all three tables.
 
-        ``counted`` lists the batches whose stored user hits count: those loaded before and
-        this one. Device lists cover ``window`` only.
+        ``counted`` lists the batches that count in the folder ``counts`` (see
+        ``count_batches``): those loaded before and this one. Device lists cover ``window`` only.
         """
-        present = set(list_children(self.spark, self.user_hits))
-        folders = [f"{self.user_hits}/activity_date={d}" for d in dates if f"activity_date={d}" in present]
-        if folders:
-            known = self.spark.read.schema(USER_HITS).option("basePath", self.user_hits).parquet(*folders).filter(F.col("batch").isin(counted))
-            per_user = known.groupBy("host", "activity_date", "user_id").agg(F.sum("hits").alias("hits"))
-            daily = per_user.groupBy("host", "activity_date").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("visitors"))
+        known = self._dates(counts, BATCH_COUNTS, dates)
+        if known is not None:
+            daily = known.filter(F.col("batch").isin(counted)).groupBy("host", "activity_date").agg(F.sum("hits").alias("hits"), F.sum("visitors").alias("visitors"))
             months = sorted({d.replace(day=1) for d in dates})
             self._write_months(activity.set_days(self.reduced.read(months), daily, ["host"], web.REDUCED_METRICS, F.array(*map(F.lit, dates))), months)
 
@@ -91,9 +115,11 @@ class WebWarehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("activity_date", "batch").parquet(self.user_hits))
         # One row per arrival date: the few dates on which its hits happened.
         arrivals = hits.groupBy("batch").agg(F.sort_array(F.collect_set("activity_date")).alias("dates")).orderBy("batch").collect()
+        touched = sorted({d for _, dates in arrivals for d in dates})
+        counts = self.count_batches(touched, sorted(done), [batch for batch, _ in arrivals])
         for batch, dates in arrivals:
             done.add(batch)
-            self.load(self.spark.read.schema(HIT).parquet(f"{staged}/batch={batch}"), batch, dates, sorted(done))
+            self.load(self.spark.read.schema(HIT).parquet(f"{staged}/batch={batch}"), batch, dates, sorted(done), counts)
 
     def activity_by_date(self) -> DataFrame:
         """Active hosts and devices, hits and daily visitors per date, read from the three tables."""

@@ -91,6 +91,17 @@ def test_stopped_warehouse_job_resumes_and_batches_load_twice(spark, tmp_path, m
     assert tables(warehouse) == one_pass(ev)
 
 
+def test_visitors_are_told_apart_once_for_all_batches(spark, tmp_path, monkeypatch):
+    ev = events(spark, WEB_ROWS * 2).withColumn("received_at", F.expr("timestamp_ntz '2023-03-01' + make_interval(0, 0, 0, int(substring(url, 3)) % 3)"))
+    warehouse, write, read = WebWarehouse(spark, str(tmp_path)), WebWarehouse._write_months, []
+    monkeypatch.setattr(WebWarehouse, "_write_months", lambda self, rows, months: (read.extend(rows.inputFiles()), write(self, rows, months)))
+    # The middle batch comes first, so later ones bring visitors that it already has.
+    warehouse.load_arrivals(ev.filter("received_at = timestamp_ntz '2023-03-02'"))
+    warehouse.load_arrivals(ev)
+    assert tables(warehouse) == one_pass(ev)
+    assert read and not any("host_user_hits" in file for file in read)
+
+
 def test_removed_devices_leave_every_table(spark, tmp_path):
     ev = events(spark, WEB_ROWS + [(7, 70, "Bot", "only", "2023-01-05 08:00:00"), (1, 70, "Bot", "a", "2023-01-01 08:00:00"), (7, 70, "Bot", "a", "2023-02-05 08:00:00")])
     warehouse, crawlers = WebWarehouse(spark, str(tmp_path)), spark.createDataFrame([(70,), (71,)], "device_id long")
