@@ -7,7 +7,9 @@ as a new version. Each operator shuffles both sides on the key once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimfold.operators.checks import ConstraintError
@@ -31,6 +33,19 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: list[str], check_batch_key
     return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
 
+def upsert_with(stored: DataFrame, batch: DataFrame, keys: list[str], update: dict[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """Batch rows update stored rows with the same key; all other rows of both stay.
+
+    ``update`` has a function for every column but the keys, which makes the new value from
+    the stored and the given one (``ON CONFLICT DO UPDATE SET``). One join does it all, so
+    the stored rows need not be looked up before they are replaced.
+    """
+    joined = stored.alias("s").join(batch.alias("b"), keys, "full")
+    met = F.col(f"s.{keys[0]}").isNotNull() & F.col(f"b.{keys[0]}").isNotNull()
+    return joined.select(*keys, *[F.when(met, new(F.col(f"s.{c}"), F.col(f"b.{c}"))).otherwise(F.coalesce(f"s.{c}", f"b.{c}")).alias(c)
+                                  for c, new in update.items()])
+
+
 def delete_where_in(df: DataFrame, doomed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is not among ``doomed``'s keys."""
     return df.join(doomed.select(*keys), keys, "left_anti")

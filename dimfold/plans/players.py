@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ PLAYER = "player_gamertag"
 SUMS = ["games", "wins", "kills", "deaths"]
 SHARE = T.StructType([T.StructField(PLAYER, T.StringType()), *[T.StructField(c, T.LongType()) for c in SUMS]])
 CAREER = T.StructType([*SHARE.fields, T.StructField("first_played", T.DateType()), T.StructField("last_played", T.DateType())])
+# How a day's share changes a stored career.
+ADDED = {**dict.fromkeys(SUMS, operator.add), "first_played": F.least, "last_played": F.greatest}
 
 
 def day_shares(details: DataFrame, matches: DataFrame) -> DataFrame:
@@ -62,9 +65,7 @@ class PlayerCareers:
         if day in loaded:
             careers = summed(self._partial(loaded))
         else:
-            stored, share = self.careers.read_one(self.careers.latest()), self._partial([day])
-            known = stored.join(share.select(PLAYER), PLAYER, "left_semi")
-            careers = merge.upsert(stored, summed(known.unionByName(share)), [PLAYER])
+            careers = merge.upsert_with(self.careers.read_one(self.careers.latest()), self._partial([day]), [PLAYER], ADDED)
         self.careers.write(careers, self.careers.next(), note=day.isoformat())
 
     def load(self, details: DataFrame, matches: DataFrame, again: Iterable[dt.date] = ()) -> DataFrame:

@@ -51,6 +51,20 @@ def test_careers_resume_and_take_corrected_days(spark, tmp_path, monkeypatch):
     assert rows(careers.load(*matches(spark, corrected), again=[DAYS[1]])) == rows(fresh)
 
 
+def test_a_day_reads_the_stored_careers_once(spark, tmp_path, monkeypatch):
+    write, plans = players.merge.upsert_with, []
+    monkeypatch.setattr(players.merge, "upsert_with", lambda *given: (plans.append(write(*given)), plans[-1])[1])
+    players.PlayerCareers(spark, str(tmp_path)).load(*matches(spark, PLAYS))
+    assert len(plans) == 3
+    assert plans[-1]._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 2
+
+
+def test_upsert_with_updates_shared_keys_only(spark):
+    stored, batch = (spark.createDataFrame(found, "k string, n long") for found in ([("a", 1), ("b", None), (None, 5)], [("a", 2), ("c", 3), (None, 7)]))
+    got = players.merge.upsert_with(stored, batch, ["k"], {"n": lambda old, new: old + new})
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([("a", 3), ("b", None), ("c", 3), (None, 5), (None, 7)], key=str)
+
+
 def test_archive_resumes_and_keeps_other_days(spark, tmp_path, monkeypatch):
     ev = events(spark, WEB_ROWS * 2).withColumn("received_at", F.expr("timestamp_ntz '2023-03-01' + make_interval(0, 0, 0, int(substring(url, 3)) % 3)"))
     ev = ev.union(ev.limit(3))
