@@ -120,14 +120,21 @@ def cumulative_step(prev: DataFrame, facts: DataFrame, period: int, spec: Cumula
     A full outer join on the key: the old label wins, old items come first and nothing
     is removed, the class is this period's when it has a rated fact and the old one
     otherwise, and ``is_active`` is true when the entity has a fact this period.
+
+    Entities without a fact this period keep their row but for ``is_active``. They are told
+    apart by the keys of the facts alone, which Spark broadcasts while they are few, so that
+    most of the long item arrays are copied without a shuffle.
     """
     s = spec
-    ty = period_rollup(facts.filter(F.col(s.period) == period), s, True).alias("ty")
-    ly = prev.alias("ly")
+    facts = facts.filter(F.col(s.period) == period)
+    present = facts.select(s.key).distinct()
+    idle = prev.join(present, s.key, "left_anti").withColumns({s.out_period: F.lit(period).cast("int"), s.active_col: F.lit(False)})
+    ty = period_rollup(facts, s, True).alias("ty")
+    ly = prev.join(present, s.key, "left_semi").alias("ly")
     if item_type is None:
         item_type = prev.schema[s.items_col].dataType.elementType
     j = ty.join(ly, F.col(f"ty.{s.key}") == F.col(f"ly.{s.key}"), "full")
-    return j.select(
+    active = j.select(
         F.coalesce(F.col(f"ly.{s.key}"), F.col(f"ty.{s.key}")).alias(s.key),
         F.coalesce(F.col(f"ly.{s.label}"), F.col(f"ty.{s.label}")).alias(s.label),
         F.lit(period).cast("int").alias(s.out_period),
@@ -135,3 +142,4 @@ def cumulative_step(prev: DataFrame, facts: DataFrame, period: int, spec: Cumula
         F.coalesce(F.col(f"ty.{s.class_col}"), F.col(f"ly.{s.class_col}")).alias(s.class_col),
         F.col(f"ty.{s.key}").isNotNull().alias(s.active_col),
     )
+    return active.unionByName(idle.select(*active.columns))

@@ -62,6 +62,15 @@ def test_step_and_incremental_equal_backfill(spark):
     assert ("a3", "changed") in kinds and ("a4", "new") in kinds and ("a1", "unchanged") in kinds
 
 
+def test_step_copies_idle_entities_without_a_shuffle(spark, tmp_path):
+    f = films(spark, ACTOR_ROWS)
+    for name, df in {"facts": f, "prev": actors.snapshots(f, 2019, 2020).filter("current_year = 2020")}.items():
+        df.write.parquet(str(tmp_path / name))
+    step = cumulative.cumulative_step(spark.read.parquet(str(tmp_path / "prev")), spark.read.parquet(str(tmp_path / "facts")), 2021)
+    joins = [line for line in step._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+
+
 def test_yearly_job_resumes_and_reruns(spark, tmp_path):
     f = films(spark, ACTOR_ROWS)
     path = str(tmp_path / "store")
